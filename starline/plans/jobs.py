@@ -17,7 +17,10 @@ from starline.operators import quality as Q
 from starline.operators.sinks import read_table, write_overwrite
 from starline.plans import music as M
 from starline.plans import music_pipeline as MP
+from starline.plans import travel as T
+from starline.plans import travel_pipeline as TP
 from starline.session import job_dir, use_utc
+from starline.sources import labels as LB
 from starline.sources import logs as L
 from starline.sources import songs as S
 
@@ -279,3 +282,225 @@ def sql_checks(spark: SparkSession, source: str, checks=None) -> DataFrame:
     result = Q.check_sql(spark, checks)
     Q.raise_on_failure(result, "sql check")
     return result.select("table_name", "test_sql", "comparison", "expected", "observed", "passed")
+
+
+# ---------------------------------------------------------------- travel
+
+
+def _labels(spark, source):
+    return LB.value_labels(read_input(spark, source, "label_text"))
+
+
+def value_labels(spark: SparkSession, source: str) -> DataFrame:
+    """(format, code, label) from every value block of the label program."""
+    _start(spark)
+    return _labels(spark, source)
+
+
+def country_codes(spark: SparkSession, source: str) -> DataFrame:
+    _start(spark)
+    return LB.country_codes(_labels(spark, source))
+
+
+def port_codes(spark: SparkSession, source: str) -> DataFrame:
+    _start(spark)
+    return LB.port_codes(_labels(spark, source))
+
+
+def state_codes(spark: SparkSession, source: str) -> DataFrame:
+    _start(spark)
+    return LB.state_codes(_labels(spark, source))
+
+
+def country_code_search(spark: SparkSession, source: str, text: str = "") -> DataFrame:
+    """Country codes whose label contains ``text`` (every code for '')."""
+    _start(spark)
+    return T.country_code_search(LB.country_codes(_labels(spark, source)), text)
+
+
+def _arrivals(spark, source):
+    return read_input(spark, source, "arrivals")
+
+
+def immigration_info(spark: SparkSession, source: str) -> DataFrame:
+    _start(spark)
+    return T.immigration_info(_arrivals(spark, source))
+
+
+def immigration_personal(spark: SparkSession, source: str) -> DataFrame:
+    _start(spark)
+    return T.immigration_personal(_arrivals(spark, source))
+
+
+def immigration_airline(spark: SparkSession, source: str) -> DataFrame:
+    _start(spark)
+    return T.immigration_airline(_arrivals(spark, source))
+
+
+def temperature_us(spark: SparkSession, source: str, country: str = T.DEFAULT_COUNTRY) -> DataFrame:
+    _start(spark)
+    return T.temperature_us(read_input(spark, source, "city_temps"), country)
+
+
+def demographics(spark: SparkSession, source: str) -> DataFrame:
+    _start(spark)
+    return T.demographics(read_input(spark, source, "city_demo"))
+
+
+def demographics_population(spark: SparkSession, source: str) -> DataFrame:
+    _start(spark)
+    return T.demographics_population(read_input(spark, source, "city_demo"))
+
+
+def demographics_statistics(spark: SparkSession, source: str) -> DataFrame:
+    _start(spark)
+    return T.demographics_statistics(read_input(spark, source, "city_demo"))
+
+
+def _busiest_citizenship(arrivals: DataFrame):
+    """The citizenship with most arrival records (lowest code on a tie) and,
+    for it, the port with most records (lowest code on a tie)."""
+    c = (
+        arrivals.where(F.col("i94cit").isNotNull() & ~F.isnan("i94cit"))
+        .groupBy("i94cit").count()
+        .orderBy(F.desc("count"), "i94cit").first()[0]
+    )
+    p = (
+        arrivals.where(F.col("i94cit") == c)
+        .groupBy("i94port").count()
+        .orderBy(F.desc("count"), "i94port").first()[0]
+    )
+    return c, p
+
+
+def visitors_by_year(spark: SparkSession, source: str, country=None, port=None) -> DataFrame:
+    """Arrival records per year for one citizenship at one port. Without
+    parameters: the busiest citizenship and its busiest port."""
+    _start(spark)
+    arrivals = _arrivals(spark, source)
+    if country is None or port is None:
+        c, p = _busiest_citizenship(arrivals)
+        country = c if country is None else country
+        port = p if port is None else port
+    return T.visitors_by_year(T.immigration_info(arrivals), T.immigration_personal(arrivals), country, port)
+
+
+def visitors_by_city(spark: SparkSession, source: str, country=None) -> DataFrame:
+    """Arrival records per port city label for one citizenship (default: the busiest)."""
+    _start(spark)
+    arrivals = _arrivals(spark, source)
+    if country is None:
+        country, _ = _busiest_citizenship(arrivals)
+    return T.visitors_by_city(
+        T.immigration_info(arrivals), T.immigration_personal(arrivals), LB.port_codes(_labels(spark, source)), country
+    )
+
+
+def top_airlines(spark: SparkSession, source: str, k: int = 1) -> DataFrame:
+    _start(spark)
+    return T.top_airlines(T.immigration_airline(_arrivals(spark, source)), k)
+
+
+def peak_month_temperature(spark: SparkSession, source: str, city: str | None = None) -> DataFrame:
+    _start(spark)
+    return T.peak_month_temperature(
+        T.immigration_info(_arrivals(spark, source)),
+        LB.port_codes(_labels(spark, source)),
+        T.temperature_us(read_input(spark, source, "city_temps")),
+        city,
+    )
+
+
+def foreign_born_in_top_cities(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
+    _start(spark)
+    labels = _labels(spark, source)
+    return T.foreign_born_in_top_cities(
+        T.immigration_info(_arrivals(spark, source)),
+        LB.port_codes(labels),
+        LB.state_codes(labels),
+        T.demographics(read_input(spark, source, "city_demo")),
+        k,
+    )
+
+
+def arrivals_profile(spark: SparkSession, source: str) -> DataFrame:
+    """count, mean, stddev, min, exact interpolated quartiles and max of every numeric column."""
+    _start(spark)
+    return T.arrivals_profile(_arrivals(spark, source))
+
+
+def arrivals_profile_approx(spark: SparkSession, source: str) -> DataFrame:
+    """The same with approximate quartiles from a mergeable sketch."""
+    _start(spark)
+    return T.arrivals_profile_approx(_arrivals(spark, source))
+
+
+def _travel_dest(spark, source):
+    return job_dir(spark, "travel_warehouse", source)
+
+
+def travel_warehouse(spark: SparkSession, source: str) -> DataFrame:
+    """Build, write and check the eight travel tables; one row per table with its size."""
+    _start(spark)
+    return TP.run_warehouse(
+        spark,
+        _arrivals(spark, source),
+        read_input(spark, source, "label_text"),
+        read_input(spark, source, "city_temps"),
+        read_input(spark, source, "city_demo"),
+        _travel_dest(spark, source),
+    )
+
+
+def tables_not_empty(spark: SparkSession, source: str) -> DataFrame:
+    """Gate that every stored travel table holds a row; raises naming the first empty one."""
+    _start(spark)
+    travel_warehouse(spark, source)
+    stored = TP.read_stored(spark, _travel_dest(spark, source))
+    return Q.raise_on_failure(Q.check_not_empty(stored), "not_empty")
+
+
+def schema_check(spark: SparkSession, source: str) -> DataFrame:
+    """Declared versus stored column types of every travel table."""
+    _start(spark)
+    travel_warehouse(spark, source)
+    return TP.schema_report(spark, _travel_dest(spark, source))
+
+
+def arrivals_landing(spark: SparkSession, source: str) -> DataFrame:
+    """Usable arrival records landed as Parquet by year and month; the rest quarantined."""
+    _start(spark)
+    return TP.land_arrivals(spark, _arrivals(spark, source), job_dir(spark, "arrivals_landing", source))
+
+
+def travel_monthly_append(spark: SparkSession, source: str, month=None) -> DataFrame:
+    """Load one month of 2016 arrivals into the stored arrivals fact, after
+    the other months; return that month's stored rows. Without ``month``, the
+    latest month present."""
+    _start(spark)
+    arrivals = _arrivals(spark, source).where(F.col("i94yr") == 2016.0)
+    months = [r[0] for r in arrivals.select("i94mon").where(~F.isnan("i94mon")).distinct().collect()]
+    if month is None:
+        month = max(months)
+    dest = job_dir(spark, "travel_monthly_append", source)
+    others = [m for m in months if m != float(month)]
+    TP.load_arrival_months(spark, arrivals, dest, 2016.0, others)
+    stored = TP.load_arrival_months(spark, arrivals, dest, 2016.0, [month])
+    return stored.where((F.col("year") == 2016.0) & (F.col("month") == float(month)))
+
+
+def temperature_monthly_append(spark: SparkSession, source: str, year=None, month=None) -> DataFrame:
+    """Load one month of temperature_us after the other months; return that
+    month's stored rows. Without parameters, the latest month present."""
+    _start(spark)
+    temps = read_input(spark, source, "city_temps")
+    periods = [
+        (r[0], r[1])
+        for r in T.temperature_rows(temps).where(F.col("year").isNotNull()).select("year", "month").distinct().collect()
+    ]
+    if year is None or month is None:
+        year, month = max(periods)
+    dest = job_dir(spark, "temperature_monthly_append", source)
+    TP.load_temperature_months(spark, temps, dest, [p for p in periods if p != (year, month)])
+    stored = TP.load_temperature_months(spark, temps, dest, [(year, month)])
+    return stored.where((F.col("year") == int(year)) & (F.col("month") == int(month)))
