@@ -94,16 +94,27 @@ def upsert_columns(
     return j.select(*out).select(*cols)
 
 
-def upsert_rows(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order_by) -> DataFrame:
-    """Last write wins per key; every batch row is written after the target."""
-    cols = batch.columns
-    order_types = batch.select(*_cols(order_by)).schema.fields
-    b = batch.withColumn("_w", F.struct(F.lit(1).alias("_r"), *[c.alias(f"_o{i}") for i, c in enumerate(_cols(order_by))]))
-    parts = [b]
+def upsert_rows(
+    target: DataFrame | None,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order_by,
+    cols: Sequence[str] | None = None,
+) -> DataFrame:
+    """Last write wins per key; every batch row is written after the target.
+
+    ``cols`` are the table's columns (default: all batch columns); the batch
+    may carry extra columns that only define its write order.
+    """
+    cols = list(cols) if cols is not None else batch.columns
+    order = _cols(order_by)
+    order_types = batch.select(*order).schema.fields
+    b = batch.select(*cols, F.struct(F.lit(1).alias("_r"), *[c.alias(f"_o{i}") for i, c in enumerate(order)]).alias("_w"))
+    allrows = b
     if target is not None:
         nulls = [F.lit(None).cast(f.dataType).alias(f"_o{i}") for i, f in enumerate(order_types)]
-        parts.append(target.select(*cols).withColumn("_w", F.struct(F.lit(0).alias("_r"), *nulls)))
-    allrows = parts[0] if len(parts) == 1 else parts[1].unionByName(parts[0])
+        t = target.select(*cols, F.struct(F.lit(0).alias("_r"), *nulls).alias("_w"))
+        allrows = t.unionByName(b)
     return last_per_key(allrows.where(_not_null(keys)), keys, [F.col("_w")], cols).select(*cols)
 
 

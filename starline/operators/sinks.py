@@ -104,13 +104,17 @@ def create_tables(
 ) -> None:
     """Create ``database`` and its tables if absent; ``reset`` drops them first."""
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    create_database(spark, database, root)
     for spec in specs:
         if reset:
             spark.sql(f"DROP TABLE IF EXISTS {database}.{spec.name}")
         spark.sql(_ddl(spec, database, f"{root}/{spec.name}").replace("{buckets}", str(n)))
 
 
+def create_database(spark: SparkSession, database: str, root: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/_{database}.db'")
+
+
 def drop_tables(spark: SparkSession, database: str, names: Sequence[str]) -> None:
     for name in names:
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
@@ -159,7 +163,7 @@ def write_distributed(
         writer = writer.bucketBy(n, *dist_key)
         if sort_key:
             writer = writer.sortBy(*sort_key)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    create_database(spark, database, location.rsplit("/", 1)[0])
     writer.saveAsTable(f"{database}.{name}")
 
 

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starline.operators import quality as Q
-from starline.operators.sinks import read_table, write_overwrite
+from starline.operators.sinks import read_table, write_csv_quoted, write_overwrite
+from starline.plans import lookups as LK
 from starline.plans import music as M
 from starline.plans import music_pipeline as MP
 from starline.plans import travel as T
 from starline.plans import travel_pipeline as TP
 from starline.session import job_dir, use_utc
+from starline.sources import event_csv as EC
 from starline.sources import labels as LB
 from starline.sources import logs as L
 from starline.sources import songs as S
@@ -504,3 +506,86 @@ def temperature_monthly_append(spark: SparkSession, source: str, year=None, mont
     TP.load_temperature_months(spark, temps, dest, [p for p in periods if p != (year, month)])
     stored = TP.load_temperature_months(spark, temps, dest, [(year, month)])
     return stored.where((F.col("year") == int(year)) & (F.col("month") == int(month)))
+
+
+# ---------------------------------------------------------------- listening lookups
+
+
+def _records(spark, source, keep_position=True):
+    return EC.event_csv_extract(read_input(spark, source, "event_csv"), keep_position=keep_position)
+
+
+def event_csv_extract(spark: SparkSession, source: str) -> DataFrame:
+    """Every event record that names an artist, as eleven text columns,
+    written as fully quoted CSV and returned."""
+    _start(spark)
+    dest = job_dir(spark, "event_csv_extract", source)
+    extract = _records(spark, source, keep_position=False)
+    write_csv_quoted(extract, f"{dest}/event_datafile")
+    return extract
+
+
+def _lookup_tables(spark, source) -> dict[str, DataFrame]:
+    root = job_dir(spark, "lookup_tables_load", source)
+    database = "listening_" + root.rsplit("/", 1)[-1]
+    LK.load_tables(spark, _records(spark, source), database, root).collect()
+    return {s.name: spark.table(f"{database}.{s.name}") for s in LK.LOOKUPS}
+
+
+def lookup_tables_load(spark: SparkSession, source: str) -> DataFrame:
+    """Create and load the three lookup tables; rows held by each afterwards."""
+    _start(spark)
+    root = job_dir(spark, "lookup_tables_load", source)
+    database = "listening_" + root.rsplit("/", 1)[-1]
+    return LK.load_tables(spark, _records(spark, source), database, root)
+
+
+def plays_by_session(spark: SparkSession, source: str) -> DataFrame:
+    _start(spark)
+    return LK.build(_records(spark, source), "plays_by_session")
+
+
+def plays_by_user_session(spark: SparkSession, source: str) -> DataFrame:
+    _start(spark)
+    return LK.build(_records(spark, source), "plays_by_user_session")
+
+
+def users_by_song(spark: SparkSession, source: str) -> DataFrame:
+    _start(spark)
+    return LK.build(_records(spark, source), "users_by_song")
+
+
+def _busiest(df: DataFrame, keys: list[str]):
+    return df.groupBy(*keys).count().orderBy(F.desc("count"), *keys).first()
+
+
+def song_at_position(spark: SparkSession, source: str, session_id=None, item=None) -> DataFrame:
+    """The song at one position of one session. Without parameters: the
+    session with most plays (lowest id on a tie) at its first position."""
+    _start(spark)
+    table = _lookup_tables(spark, source)["plays_by_session"]
+    if session_id is None or item is None:
+        session_id = _busiest(table, ["session_id"])[0]
+        item = table.where(F.col("session_id") == session_id).agg(F.min("item_in_session")).first()[0]
+    return LK.song_at_position(table, session_id, item)
+
+
+def session_playlist(spark: SparkSession, source: str, user_id=None, session_id=None) -> DataFrame:
+    """One user's plays in one session in order. Without parameters: the
+    (user, session) with most plays, lowest ids on a tie."""
+    _start(spark)
+    table = _lookup_tables(spark, source)["plays_by_user_session"]
+    if user_id is None or session_id is None:
+        row = _busiest(table, ["user_id", "session_id"])
+        user_id, session_id = row[0], row[1]
+    return LK.session_playlist(table, user_id, session_id)
+
+
+def listeners_of_song(spark: SparkSession, source: str, title=None) -> DataFrame:
+    """Users who played a title. Without a title: the title with most
+    listeners (first in order on a tie)."""
+    _start(spark)
+    table = _lookup_tables(spark, source)["users_by_song"]
+    if title is None:
+        title = _busiest(table, ["song_title"])[0]
+    return LK.listeners_of_song(table, title)

@@ -53,45 +53,47 @@ EXTRACT_COLUMNS = [
 RECORD_SCHEMA = "path string, record_no int, " + ", ".join(f"{c} string" for c in EVENT_COLUMNS)
 
 
-def _split_records(batches):
-    import csv
-    import io
-
-    import pandas as pd
-
-    cols = ["path", "record_no", *EVENT_COLUMNS]
-    for pdf in batches:
-        rows = []
-        for path, body in zip(pdf["path"], pdf["body"]):
-            if body is None:
-                continue
-            if body.startswith("\ufeff"):
-                body = body[1:]
-            reader = csv.reader(io.StringIO(body, newline=""))
-            header = next(reader, None)
-            if header is None:
-                continue
-            where = {name: i for i, name in enumerate(header)}
-            pos = 0
-            for rec in reader:
-                if not rec:
-                    continue
-                values = []
-                for c in EVENT_COLUMNS:
-                    i = where.get(c)
-                    v = rec[i] if i is not None and i < len(rec) else None
-                    values.append(None if v == "" else v)
-                rows.append((path, pos, *values))
-                pos += 1
-        yield pd.DataFrame(rows, columns=cols)
-
-
 def event_records(event_files: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """One row per data record of every file: path, record_no and the 17
     columns as text exactly as written ('' becomes null)."""
     spark = event_files.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     files = event_files.select("path", "body").repartition(n, "path")
+    columns = list(EVENT_COLUMNS)
+
+    # Defined here so that it is shipped to the workers by value.
+    def _split_records(batches):
+        import csv
+        import io
+
+        import pandas as pd
+
+        cols = ["path", "record_no", *columns]
+        for pdf in batches:
+            rows = []
+            for path, body in zip(pdf["path"], pdf["body"]):
+                if body is None:
+                    continue
+                if body.startswith("\ufeff"):
+                    body = body[1:]
+                reader = csv.reader(io.StringIO(body, newline=""))
+                header = next(reader, None)
+                if header is None:
+                    continue
+                where = {name: i for i, name in enumerate(header)}
+                pos = 0
+                for rec in reader:
+                    if not rec:
+                        continue
+                    values = []
+                    for c in columns:
+                        i = where.get(c)
+                        v = rec[i] if i is not None and i < len(rec) else None
+                        values.append(None if v == "" else v)
+                    rows.append((path, pos, *values))
+                    pos += 1
+            yield pd.DataFrame(rows, columns=cols)
+
     return files.mapInPandas(_split_records, RECORD_SCHEMA)
 
 
