@@ -60,15 +60,18 @@ def upsert_columns(
     keys: Sequence[str],
     update: Sequence[str],
     order_by,
+    cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """``INSERT ... ON CONFLICT DO UPDATE SET <update> = excluded.<update>``.
 
     New keys take their first batch row for every column except ``update``,
     which comes from their last batch row. Stored keys keep their columns and
     take ``update`` from their last batch row, even when that value is null:
-    presence is tracked with a flag, not with ``coalesce``.
+    presence is tracked with a flag, not with ``coalesce``. ``cols`` are the
+    table's columns (default: all batch columns); the batch may carry extra
+    columns that only define its order.
     """
-    cols = batch.columns
+    cols = list(cols) if cols is not None else batch.columns
     keep = [c for c in cols if c not in keys and c not in update]
     order = F.struct(*_cols(order_by))
     aggs = []

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from starline.operators import quality as Q
 from starline.operators.sinks import read_table, write_csv_quoted, write_overwrite
+from starline.plans import incremental as INC
 from starline.plans import lookups as LK
 from starline.plans import music as M
 from starline.plans import music_pipeline as MP
 from starline.plans import travel as T
 from starline.plans import travel_pipeline as TP
-from starline.session import job_dir, use_utc
+from starline.session import freeze, job_dir, use_utc
 from starline.sources import event_csv as EC
 from starline.sources import labels as LB
 from starline.sources import logs as L
@@ -589,3 +590,45 @@ def listeners_of_song(spark: SparkSession, source: str, title=None) -> DataFrame
     if title is None:
         title = _busiest(table, ["song_title"])[0]
     return LK.listeners_of_song(table, title)
+
+
+# ---------------------------------------------------------------- incremental loads
+
+
+def _delivered(spark, source) -> DataFrame:
+    return INC.distinct_events(L.stage_listen_events(read_input(spark, source, "log_drops")))
+
+
+def songplays_append_ids(spark: SparkSession, source: str) -> DataFrame:
+    """Build the keyed star, then append newly delivered plays to its fact
+    with ids continuing after the stored maximum; return the appended rows."""
+    _start(spark)
+    dest = job_dir(spark, "songplays_append_ids", source)
+    star = MP.run_keyed(spark, read_input(spark, source, "song_files"), _log(spark, source), dest)
+    staged_songs = read_table(spark, f"{dest}/staging_songs", MP.STAGED_SONGS)
+    before = INC.stored_max_id(star["songplays"])
+    INC.append_songplays(f"{dest}/songplays", _delivered(spark, source), staged_songs)
+    stored = spark.read.schema(M.SONGPLAYS.struct).parquet(f"{dest}/songplays")
+    return stored.where(F.col("songplay_id") > F.lit(before if before is not None else 0))
+
+
+def users_level_upsert(spark: SparkSession, source: str) -> DataFrame:
+    """Merge newly delivered plays into the keyed user dimension; return the
+    whole table after the merge, as stored."""
+    _start(spark)
+    dest = job_dir(spark, "users_level_upsert", source)
+    users = MP.run_keyed(spark, read_input(spark, source, "song_files"), _log(spark, source), dest)["users"]
+    merged = freeze(INC.upsert_users(users, _delivered(spark, source)))
+    write_overwrite(merged.select(*M.USERS.columns), f"{dest}/users")
+    return read_table(spark, f"{dest}/users", M.USERS)
+
+
+def replay_check(spark: SparkSession, source: str) -> DataFrame:
+    """Which loads are safe to replay: each batch loaded twice versus once."""
+    _start(spark)
+    dest = job_dir(spark, "replay_check", source)
+    star = MP.run_keyed(spark, read_input(spark, source, "song_files"), _log(spark, source), dest)
+    staged_songs = read_table(spark, f"{dest}/staging_songs", MP.STAGED_SONGS)
+    return INC.replay_report(
+        star["users"], star["songplays"], _delivered(spark, source), staged_songs, _records(spark, source)
+    )
