@@ -11,7 +11,32 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+# Column types a table spec may declare.
+_TYPES = {
+    "string": StringType,
+    "double": DoubleType,
+    "float": FloatType,
+    "int": IntegerType,
+    "bigint": LongType,
+    "date": DateType,
+    "timestamp": TimestampType,
+    "timestamp_ntz": TimestampNTZType,
+    "boolean": BooleanType,
+}
 
 
 @dataclass(frozen=True)
@@ -29,7 +54,11 @@ class TableSpec:
 
     @property
     def struct(self) -> StructType:
-        return StructType.fromDDL(self.schema)
+        fields = []
+        for part in self.schema.split(","):
+            name, typ = part.split()
+            fields.append(StructField(name, _TYPES[typ.lower()]()))
+        return StructType(fields)
 
     @property
     def columns(self) -> list[str]:

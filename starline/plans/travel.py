@@ -182,7 +182,7 @@ def demographic_records(city_demo: DataFrame) -> DataFrame:
     """Record lines (header excluded) split into the twelve header fields, as text."""
     f = F.split(F.regexp_replace("raw", r"\r$", ""), ";", -1)
     return city_demo.where(F.col("line_no") != 1).select(
-        *[f.getItem(i).alias(name) for i, name in enumerate(DEMOGRAPHIC_FIELDS)]
+        *[F.try_element_at(f, F.lit(i + 1)).alias(name) for i, name in enumerate(DEMOGRAPHIC_FIELDS)]
     )
 
 
