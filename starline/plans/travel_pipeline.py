@@ -11,6 +11,7 @@ from starline.functions.keys import with_unique_id_after
 from starline.operators import quality as Q
 from starline.operators.sinks import TableSpec, load_period, read_table, write_if_absent, write_partitioned, write_overwrite
 from starline.plans import travel as T
+from starline.session import path_exists
 from starline.sources import labels as LB
 
 MONTHLY_INFO = TableSpec(T.IMMIGRATION_INFO.name, T.IMMIGRATION_INFO.schema, partition_by=("year", "month"))
@@ -96,12 +97,9 @@ def schema_report(spark: SparkSession, dest: str) -> DataFrame:
 
 
 def _stored_max(spark: SparkSession, path: str, spec: TableSpec, id_col: str):
-    try:
-        return read_table(spark, path, spec).agg(F.max(id_col)).first()[0]
-    except Exception as exc:  # no table yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    if not path_exists(spark, path):
+        return None
+    return read_table(spark, path, spec).agg(F.max(id_col)).first()[0]
 
 
 def load_arrival_months(spark: SparkSession, arrivals: DataFrame, dest: str, year: float, months) -> DataFrame:
@@ -121,10 +119,8 @@ def load_temperature_months(spark: SparkSession, city_temps: DataFrame, dest: st
     those periods only; rows whose date does not parse belong to no period."""
     path = f"{dest}/{MONTHLY_TEMPERATURE.name}"
     rows = T.temperature_rows(city_temps)
-    cond = F.lit(False)
-    for y, m in periods:
-        cond = cond | ((F.col("year") == int(y)) & (F.col("month") == int(m)))
-    rows = rows.where(cond)
+    keys = sorted({int(y) * 100 + int(m) for y, m in periods})
+    rows = rows.where((F.col("year") * 100 + F.col("month")).isin(keys))
     top = _stored_max(spark, path, MONTHLY_TEMPERATURE, "temperature_id")
     rows = with_unique_id_after(rows, "temperature_id", top).select(*MONTHLY_TEMPERATURE.columns)
     load_period(rows, path, ["year", "month"])
