@@ -1,4 +1,4 @@
-"""Reference SQL for some jobs, kept as ``<job>.sql`` beside the job code.
+"""Expected-result SQL for some jobs, kept as ``<job>.sql`` beside the job code.
 
 Each file states what its job returns as one query over the input tables
 (registered as views under their table names) in the DuckDB dialect. The
@@ -13,5 +13,5 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

@@ -150,8 +150,7 @@ def time_lake(spark: SparkSession, source: str) -> DataFrame:
 def time_from_fact(spark: SparkSession, source: str) -> DataFrame:
     """Seconds present in the warehouse fact; Sunday is weekday 0."""
     _start(spark)
-    fact = M.songplays_warehouse(_log(spark, source), _songs(spark, source))
-    return M.time_from_fact(fact)
+    return M.time_from_fact(M.warehouse_fact_seconds(_log(spark, source), _songs(spark, source)))
 
 
 def song_catalog(spark: SparkSession, source: str) -> DataFrame:
@@ -166,9 +165,16 @@ def song_catalog(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- stars
 
 
+def _database(prefix: str, dest: str) -> str:
+    """A catalog database per job folder, so tables never point elsewhere."""
+    return f"{prefix}_{dest.rsplit('/', 1)[-1]}"
+
+
 def _run_keyed(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     dest = job_dir(spark, "music_star_keyed", source)
-    return MP.run_keyed(spark, read_input(spark, source, "song_files"), _log(spark, source), dest)
+    return MP.run_keyed(
+        spark, read_input(spark, source, "song_files"), _log(spark, source), dest, _database("music_keyed", dest)
+    )
 
 
 def music_star_keyed(spark: SparkSession, source: str) -> DataFrame:
@@ -181,7 +187,9 @@ def music_star_warehouse(spark: SparkSession, source: str) -> DataFrame:
     """Build, write and check the warehouse star; return its songplays."""
     _start(spark)
     dest = job_dir(spark, "music_star_warehouse", source)
-    return MP.run_warehouse(spark, read_input(spark, source, "song_files"), _log(spark, source), dest)["songplays"]
+    return MP.run_warehouse(
+        spark, read_input(spark, source, "song_files"), _log(spark, source), dest, _database("music_warehouse", dest)
+    )["songplays"]
 
 
 def music_star_lake(spark: SparkSession, source: str) -> DataFrame:
@@ -528,7 +536,7 @@ def event_csv_extract(spark: SparkSession, source: str) -> DataFrame:
 
 def _lookup_tables(spark, source) -> dict[str, DataFrame]:
     root = job_dir(spark, "lookup_tables_load", source)
-    database = "listening_" + root.rsplit("/", 1)[-1]
+    database = _database("listening", root)
     LK.load_tables(spark, _records(spark, source), database, root).collect()
     return {s.name: spark.table(f"{database}.{s.name}") for s in LK.LOOKUPS}
 
@@ -537,7 +545,7 @@ def lookup_tables_load(spark: SparkSession, source: str) -> DataFrame:
     """Create and load the three lookup tables; rows held by each afterwards."""
     _start(spark)
     root = job_dir(spark, "lookup_tables_load", source)
-    database = "listening_" + root.rsplit("/", 1)[-1]
+    database = _database("listening", root)
     return LK.load_tables(spark, _records(spark, source), database, root)
 
 
@@ -604,7 +612,9 @@ def songplays_append_ids(spark: SparkSession, source: str) -> DataFrame:
     with ids continuing after the stored maximum; return the appended rows."""
     _start(spark)
     dest = job_dir(spark, "songplays_append_ids", source)
-    star = MP.run_keyed(spark, read_input(spark, source, "song_files"), _log(spark, source), dest)
+    star = MP.run_keyed(
+        spark, read_input(spark, source, "song_files"), _log(spark, source), dest, _database("music_append", dest)
+    )
     staged_songs = read_table(spark, f"{dest}/staging_songs", MP.STAGED_SONGS)
     before = INC.stored_max_id(star["songplays"])
     INC.append_songplays(f"{dest}/songplays", _delivered(spark, source), staged_songs)
@@ -617,7 +627,9 @@ def users_level_upsert(spark: SparkSession, source: str) -> DataFrame:
     whole table after the merge, as stored."""
     _start(spark)
     dest = job_dir(spark, "users_level_upsert", source)
-    users = MP.run_keyed(spark, read_input(spark, source, "song_files"), _log(spark, source), dest)["users"]
+    users = MP.run_keyed(
+        spark, read_input(spark, source, "song_files"), _log(spark, source), dest, _database("music_upsert", dest)
+    )["users"]
     merged = freeze(INC.upsert_users(users, _delivered(spark, source)))
     write_overwrite(merged.select(*M.USERS.columns), f"{dest}/users")
     return read_table(spark, f"{dest}/users", M.USERS)
@@ -627,7 +639,9 @@ def replay_check(spark: SparkSession, source: str) -> DataFrame:
     """Which loads are safe to replay: each batch loaded twice versus once."""
     _start(spark)
     dest = job_dir(spark, "replay_check", source)
-    star = MP.run_keyed(spark, read_input(spark, source, "song_files"), _log(spark, source), dest)
+    star = MP.run_keyed(
+        spark, read_input(spark, source, "song_files"), _log(spark, source), dest, _database("music_replay", dest)
+    )
     staged_songs = read_table(spark, f"{dest}/staging_songs", MP.STAGED_SONGS)
     return INC.replay_report(
         star["users"], star["songplays"], _delivered(spark, source), staged_songs, _records(spark, source)

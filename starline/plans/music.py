@@ -248,6 +248,11 @@ def time_from_fact(songplays: DataFrame) -> DataFrame:
     return time_table(songplays, SUNDAY_0)
 
 
+def warehouse_fact_seconds(events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """start_time of every warehouse fact row, without numbering the rows."""
+    return fact_rows(match_title_artist(plays(events), staged_songs, "left")).select("start_time")
+
+
 # ---------------------------------------------------------------- facts
 
 
