@@ -69,10 +69,24 @@ def write_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> None:
-    """Directory partitions. ``rebalance`` lets AQE even out the files of a
-    hot partition value instead of sending it to one task."""
-    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
+def write_partitioned(
+    df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite", many_small: bool = False
+) -> None:
+    """Directory partitions.
+
+    By default ``rebalance`` lets AQE even out the files of a hot partition
+    value instead of sending it to one task. For layouts with very many small
+    partition values (``many_small``), where no single value is large, a hash
+    repartition over the full shuffle width keeps the thousands of directory
+    writes spread over all tasks; AQE would otherwise merge the small shuffle
+    into one task that writes every directory in turn.
+    """
+    if many_small:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(n, *by)
+    else:
+        df = df.hint("rebalance", *by)
+    df.write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def write_if_absent(df: DataFrame, path: str) -> None:
@@ -92,11 +106,15 @@ def write_csv_quoted(df: DataFrame, path: str) -> None:
     )
 
 
-def load_period(df: DataFrame, path: str, period_cols: Sequence[str]) -> None:
-    """Add or replace the periods present in ``df``; other periods stay."""
+def load_period(df: DataFrame, path: str, period_cols: Sequence[str], many_small: bool = False) -> None:
+    """Add or replace the periods present in ``df``; other periods stay.
+    ``many_small`` as in :func:`write_partitioned`."""
+    if many_small:
+        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *period_cols)
+    else:
+        df = df.hint("rebalance", *period_cols)
     (
-        df.hint("rebalance", *period_cols)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*period_cols)
         .parquet(path)

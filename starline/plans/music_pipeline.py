@@ -132,7 +132,8 @@ def run_warehouse(spark: SparkSession, song_files: DataFrame, events: DataFrame,
 def run_lake(spark: SparkSession, song_files: DataFrame, events: DataFrame, dest: str) -> dict[str, DataFrame]:
     """Parquet lake: every song record, inner-joined plays, partitioned writes."""
     staged = stage_songs(song_files, f"{dest}/staging_songs")
-    write_partitioned(M.songs_all(staged), f"{dest}/songs", LAKE_SONGS.partition_by)
+    # one directory per (year, artist): many small partitions, none large
+    write_partitioned(M.songs_all(staged), f"{dest}/songs", LAKE_SONGS.partition_by, many_small=True)
     write_overwrite(M.artists_all(staged), f"{dest}/artists")
     write_overwrite(M.users_distinct(events), f"{dest}/users")
     write_partitioned(M.time_lake(events).select(*M.TIME.columns), f"{dest}/time", LAKE_TIME.partition_by)

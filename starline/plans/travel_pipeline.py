@@ -123,7 +123,8 @@ def load_temperature_months(spark: SparkSession, city_temps: DataFrame, dest: st
     rows = rows.where((F.col("year") * 100 + F.col("month")).isin(keys))
     top = _stored_max(spark, path, MONTHLY_TEMPERATURE, "temperature_id")
     rows = with_unique_id_after(rows, "temperature_id", top).select(*MONTHLY_TEMPERATURE.columns)
-    load_period(rows, path, ["year", "month"])
+    # centuries of monthly readings: many small periods, none large
+    load_period(rows, path, ["year", "month"], many_small=True)
     return read_table(spark, path, MONTHLY_TEMPERATURE)
 
 
