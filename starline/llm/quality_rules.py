@@ -23,7 +23,7 @@ MEASURES = {
     "word_length": ("word_chars / n_words", 0.25, True),
     "symbol_share": ("n_symbols / n_words", 0.03, False),
     "repeated_lines": ("n_dup_lines / n_lines", 0.12, False),
-    "repeated_words": ("n_repeat_words / n_words", 0.07, False),
+    "repeated_words": ("n_repeat_words / n_words", 0.08, False),
 }
 
 
