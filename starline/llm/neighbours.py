@@ -43,6 +43,7 @@ class Index:
     longest: float  # the greatest norm of all vectors
     spread: float  # distance at which neighbours are expected
     sample: np.ndarray
+    sample_ids: np.ndarray
 
     def steps(self, vectors: np.ndarray, rest: np.ndarray) -> np.ndarray:
         """Where unit vectors lie on every projection: (table, vector, projection), in step widths."""
@@ -73,11 +74,15 @@ class Index:
                     chances, cells = chances[best], cells[best]
                 yield query, table, cells[: 1 + np.searchsorted(np.cumsum(chances), wanted)]
 
-    def floor(self, queries: np.ndarray, k: int) -> np.ndarray:
-        """An inner product that each query's k nearest surely reach: the sample has so many, besides the query."""
-        if len(self.sample) <= k:
-            return np.full(len(queries), -np.inf)
-        return np.partition(queries @ self.sample.T, -k - 1, axis=1)[:, -k - 1] - SLACK
+    def known(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[pa.Table, np.ndarray]:
+        """The k nearest in the sample, and an inner product that each query's k nearest surely reach."""
+        found = _compared(ids, queries, np.full(len(ids), -np.inf), self.sample_ids, self.sample, k)
+        order = np.argsort(found["query_id"].to_numpy(), kind="stable")
+        asked, scores = found["query_id"].to_numpy()[order], found["score"].to_numpy()[order]
+        starts = np.searchsorted(asked, ids)
+        full = np.searchsorted(asked, ids, "right") - starts >= k
+        least = np.minimum.reduceat(scores, np.minimum(starts, len(scores) - 1)) if len(scores) else np.zeros(len(ids))
+        return found, np.where(full, least - SLACK, -np.inf)
 
 
 def _numbered(steps: np.ndarray) -> np.ndarray:
@@ -109,11 +114,13 @@ def fit(vectors: DataFrame, seed: int = 7) -> Index | None:
     count, longest = vectors.agg(F.count("*"), F.max(norm)).first()
     if not count:
         return None
-    sample = _matrix(vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()["vector"])
+    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "vector").toArrow()
+    sample_ids, first = np.unique(rows["id"].to_numpy(), return_index=True)
+    sample = _matrix(rows["vector"])[first]
     projections = min(12, round(math.log(max(1, count / CELL), 4)))  # none for a small table: it is one cell
     shape = (TABLES, projections, sample.shape[1] + 1)
-    index = Index(np.random.default_rng(seed).standard_normal(shape), longest * (1 + 1e-12), 1.0, sample)
-    some = sample[:256] / np.linalg.norm(sample[:256], axis=1)[:, None]
+    index = Index(np.random.default_rng(seed).standard_normal(shape), longest * (1 + 1e-12), 1.0, sample, sample_ids)
+    some = sample[::16] / np.linalg.norm(sample[::16], axis=1)[:, None]
     near = np.sort(2 - 2 * some @ sample.T / index.longest, axis=1)  # squared distances; the first is the query's own
     rank = min(len(sample) - 1, max(1, math.ceil(20 * len(sample) / count)))
     index.spread = max(0.05, math.sqrt(max(0.0, np.quantile(near[:, rank], 0.9))))
@@ -127,6 +134,25 @@ def _top(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.nd
     return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
 
 
+def _compared(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.Table:
+    """(query_id, id, score) of each query's k best among the vectors, of those that reach its floor."""
+    found_queries, found, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+    for start in range(0, len(queries), 256):
+        part = slice(start, start + 256)
+        rough = queries[part] @ vectors.T
+        rough[query_ids[part, None] == ids] = -np.inf
+        least = floors[part]
+        if len(vectors) > k:
+            least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k] - SLACK)
+        row, other = np.nonzero((rough >= least[:, None]) & (rough > -np.inf))
+        exact = np.concatenate([np.empty(0), *((queries[start + row[i : i + 65536]] * vectors[other[i : i + 65536]]).sum(1) for i in range(0, len(row), 65536))])
+        best = _top(row, ids[other], exact, k)
+        found_queries.append(query_ids[start + row[best]])
+        found.append(ids[other[best]])
+        scores.append(exact[best])
+    return pa.table({"query_id": np.concatenate(found_queries), "id": np.concatenate(found), "score": np.concatenate(scores)})
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """(query_id, rank, id, score): the k vectors found with the largest inner product with each query.
 
@@ -153,7 +179,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
         for whole in batches:
             for batch in (whole.slice(i, 256) for i in range(0, whole.num_rows, 256)):
                 queries = _matrix(batch["vector"])
-                floors = pa.array(shared.value.floor(queries, k))
+                floors = pa.array(shared.value.known(batch["id"].to_numpy(), queries, k)[1])
                 found = list(shared.value.probes(queries))
                 for table in range(TABLES):
                     own = [(query, cells) for query, t, cells in found if t == table]
@@ -163,6 +189,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
                         [pa.array(np.full(len(cell), table, np.int32)), cell, batch["id"].take(row), batch["vector"].take(row), floors.take(row)], ["t", "cell", "id", "vector", "floor"]
                     )
 
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield from shared.value.known(batch["id"].to_numpy(), _matrix(batch["vector"]), k)[0].to_batches()
+
     kind = rows.schema["vector"].dataType.simpleString()
     held = rows.select("id", "vector").mapInArrow(members, f"t int, cell long, id long, vector {kind}")
     asked = rows.filter("asks").select("id", "vector").mapInArrow(visits, f"t int, cell long, id long, vector {kind}, floor double")
@@ -172,28 +203,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
     asked = asked.join(sizes, ["t", "cell"]).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
 
     def compare(queries: pa.Table, others: pa.Table) -> pa.Table:
-        rows, ids, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
-        if queries.num_rows and others.num_rows:
-            asked, held = _matrix(queries["vector"]), _matrix(others["vector"])
-            asked_ids, held_ids, floors = queries["id"].to_numpy(), others["id"].to_numpy(), queries["floor"].to_numpy()
-            for start in range(0, len(asked), 256):
-                part = slice(start, start + 256)
-                rough = asked[part] @ held.T
-                rough[asked_ids[part, None] == held_ids] = -np.inf
-                least = floors[part]
-                if len(held) > k:
-                    least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k] - SLACK)
-                row, other = np.nonzero((rough >= least[:, None]) & (rough > -np.inf))
-                exact = np.concatenate([np.empty(0), *((asked[start + row[i : i + 65536]] * held[other[i : i + 65536]]).sum(1) for i in range(0, len(row), 65536))])
-                best = _top(row, held_ids[other], exact, k)
-                rows.append(asked_ids[start + row[best]])
-                ids.append(held_ids[other[best]])
-                scores.append(exact[best])
-        return pa.table({"query_id": np.concatenate(rows), "id": np.concatenate(ids), "score": np.concatenate(scores)})
+        if not queries.num_rows or not others.num_rows:
+            return _compared(*[np.empty(0)] * 3, np.empty(0), np.empty(0), k)
+        return _compared(queries["id"].to_numpy(), _matrix(queries["vector"]), queries["floor"].to_numpy(), others["id"].to_numpy(), _matrix(others["vector"]), k)
 
     found = asked.groupBy("t", "cell", "slice").cogroup(held.groupBy("t", "cell", "slice")).applyInArrow(
         lambda queries, others: compare(queries, others), "query_id long, id long, score double"
     )
+    found = found.union(rows.filter("asks").select("id", "vector").mapInArrow(sampled, "query_id long, id long, score double"))
     unique = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.expr("row_number() over (partition by query_id order by score desc, id)")
     return unique.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")

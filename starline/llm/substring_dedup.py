@@ -62,7 +62,7 @@ def _groups(ordered: np.ndarray) -> np.ndarray:
 def _dealt(chunk: int, buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row for each bucket, with its part of the columns as bytes; ``buckets`` are in order."""
     starts = _groups(buckets)
-    ends = [*starts[1:].tolist(), len(buckets)]
+    ends = [*starts[1:].tolist(), len(buckets)][: len(starts)]
     cut = {name: pa.array([values[a:b].tobytes() for a, b in zip(starts.tolist(), ends, strict=True)], pa.binary()) for name, values in columns.items()}
     return pa.table({"bucket": pa.array(buckets[starts], pa.int64()), "chunk": pa.array(np.full(len(starts), chunk), pa.int64()), **cut})
 
