@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starline.session import freeze
+
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -23,10 +25,12 @@ def dropped_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     lines = docs.select(F.col(f"`{id_column}`").alias("id"), F.posexplode(F.split(f"`{text_column}`", "\n")).alias("position", "line"))
     keyed = lines.filter("id is not null").select("id", "position", line_key(F.col("line")).alias("key")).filter(F.length("key") >= min_chars)
-    hashed = keyed.select("id", "position", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit("second"), "key").alias("h2"))
+    hashed = freeze(keyed.select("id", "position", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit("second"), "key").alias("h2")))
     # First once per document, so that a line repeated in one document counts once.
     shared = hashed.groupBy("h1", "h2", "id").agg(F.lit(1).alias("one")).groupBy("h1", "h2").agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
-    found = hashed.join(shared.filter(F.col("n") >= min_docs), ["h1", "h2"]).filter("id <> keeper")
+    # Stored, so that the join deals its rows anew and can split those of a very common line.
+    shared = freeze(shared.filter(F.col("n") >= min_docs))
+    found = hashed.join(shared, ["h1", "h2"]).filter("id <> keeper")
     return found.groupBy("id").agg(F.collect_set("position").alias("lines"))
 
 
