@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -29,6 +30,18 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CACHED_WORDS = 400_000
 
 
+class _WordIds(dict):
+    """The ids of words as bytes, made when first asked for."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = array("I", self.encode(word)).tobytes()
+        return ids
+
+
 class ByteTokenizer:
     """Token ids of whole texts by a byte-level BPE file, word by word, with the words met so far."""
 
@@ -39,28 +52,19 @@ class ByteTokenizer:
         values = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
         special = {t["content"] for t in spec["added_tokens"]}
         ranks = {bytes(map(values.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
-        self.word_ids = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.known = _WordIds(tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary)
         self.library = tokenizers.Tokenizer.from_file(path)
         self.special = re.compile("|".join(map(re.escape, special))).search if special else lambda text: None
         # A blank before a word belongs to it; no token holds white space after another character.
         self.words = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+").findall
-        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, four little-endian bytes each; special tokens written out get their own."""
         if self.special(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words, known = self.words(text), self.known
-        try:
-            return b"".join([known[word] for word in words])
-        except KeyError:
-            for word in words:
-                if word not in known:
-                    known[word] = np.array(self.word_ids(word), "<u4").tobytes()
-        out = b"".join([known[word] for word in words])
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        return out
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, self.words(text)))
 
 
 @cache
