@@ -135,7 +135,7 @@ def _top(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.nd
 
 
 def _compared(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.Table:
-    """(query_id, id, score) of each query's k best among the vectors, of those that reach its floor."""
+    """(query_id, id, score) of each query's k best among the vectors, of those that reach its floor, best first."""
     found_queries, found, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
     for start in range(0, len(queries), 256):
         part = slice(start, start + 256)
@@ -153,6 +153,15 @@ def _compared(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, id
     return pa.table({"query_id": np.concatenate(found_queries), "id": np.concatenate(found), "score": np.concatenate(scores)})
 
 
+def _listed(found: pa.Table) -> pa.Table:
+    """One row for each query, with what was found for it: the score, negated to sort by, and the id."""
+    queries = found["query_id"].to_numpy()
+    starts = np.flatnonzero(np.concatenate([[True], queries[1:] != queries[:-1]])) if len(queries) else np.empty(0, np.int64)
+    pairs = pa.StructArray.from_arrays([pa.array(-found["score"].to_numpy()), found["id"].combine_chunks()], ["less", "id"])
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(queries)), pa.int32()), pairs)
+    return pa.table({"query_id": queries[starts], "found": lists})
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """(query_id, rank, id, score): the k vectors found with the largest inner product with each query.
 
@@ -192,7 +201,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield from shared.value.known(batch["id"].to_numpy(), _matrix(batch["vector"]), k)[0].to_batches()
+                yield from _listed(shared.value.known(batch["id"].to_numpy(), _matrix(batch["vector"]), k)[0]).to_batches()
 
     kind = rows.schema["vector"].dataType.simpleString()
     held = rows.select("id", "vector").mapInArrow(members, f"t int, cell long, id long, vector {kind}")
@@ -204,13 +213,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
 
     def compare(queries: pa.Table, others: pa.Table) -> pa.Table:
         if not queries.num_rows or not others.num_rows:
-            return _compared(*[np.empty(0)] * 3, np.empty(0), np.empty(0), k)
-        return _compared(queries["id"].to_numpy(), _matrix(queries["vector"]), queries["floor"].to_numpy(), others["id"].to_numpy(), _matrix(others["vector"]), k)
-
-    found = asked.groupBy("t", "cell", "slice").cogroup(held.groupBy("t", "cell", "slice")).applyInArrow(
-        lambda queries, others: compare(queries, others), "query_id long, id long, score double"
-    )
-    found = found.union(rows.filter("asks").select("id", "vector").mapInArrow(sampled, "query_id long, id long, score double"))
-    unique = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
-    rank = F.expr("row_number() over (partition by query_id order by score desc, id)")
-    return unique.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+            nothing = np.empty(0, np.int64)
+            return _listed(_compared(nothing, nothing, nothing, nothing, nothing, k))
+        return _listed(_compared(queries["id"].to_numpy(), _matrix(queries["vector"]), queries["floor"].to_numpy(), others["id"].to_numpy(), _matrix(others["vector"]), k))
+
+    lists = "query_id long, found array<struct<less double, id long>>"
+    found = asked.groupBy("t", "cell", "slice").cogroup(held.groupBy("t", "cell", "slice")).applyInArrow(lambda queries, others: compare(queries, others), lists)
+    found = found.union(rows.filter("asks").select("id", "vector").mapInArrow(sampled, lists))
+    # The same id from several tables has the same score, and so stands side by side.
+    merged = found.groupBy("query_id").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+    once = F.transform(F.array("found"), lambda s: F.filter(s, lambda x, i: (i == 0) | (x.id != F.get(s, F.greatest(i - 1, F.lit(0))).id)))[0]
+    ranked = merged.select("query_id", F.posexplode(F.slice(once, 1, k)).alias("place", "hit"))
+    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "hit.id", (-F.col("hit.less")).alias("score"))

@@ -57,7 +57,7 @@ def test_nearest_vectors(spark, monkeypatch):
         scores[query] = -np.inf
         best = np.lexsort((np.arange(3000), -scores))[:10]
         hits += len(set(best.tolist()) & set(of[query]))
-    assert set(of) == set(range(0, 3000, 20)) and all(len(v) == 10 for v in of.values())
+    assert set(of) == set(range(0, 3000, 20)) and all(len(v) == len({*v}) == 10 for v in of.values())
     assert hits >= 0.9 * 1500
     assert of[1000] == [7, *range(1001, 1010)]
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
