@@ -8,6 +8,7 @@ two classes. As averaging and the last layer are linear, scoring needs one numbe
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -85,18 +86,19 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> tuple[np.ndarra
     return (table @ (layer[1] - layer[0])).astype(np.float32), float(bias[1] - bias[0])
 
 
-def fit(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> tuple[np.ndarray, float]:
-    """Learn from up to SAMPLE_ROWS texts of each label, the same ones at every run: those of least id hash.
+def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> tuple[np.ndarray, float]:
+    """Learn from the texts of up to SAMPLE_ROWS ids of each label 0 and 1: those of least hash, the same at every run.
 
     The sample goes to the calling program, at most 2 * SAMPLE_ROWS * SAMPLE_BYTES bytes; longer
-    texts and rows with a null text or label teach nothing.
+    texts, null ones and ids without a document teach nothing.
     """
-    text, label = F.col(f"`{text_column}`"), F.col(f"`{label_column}`")
-    usable = labelled.filter((F.octet_length(text) <= SAMPLE_BYTES) & label.isin(0, 1)).select(F.xxhash64(f"`{id_column}`").alias("h"), text.alias("text"), label.cast("int").alias("label"))
-    parts = [usable.filter(F.col("label") == value).orderBy("h", "text").limit(SAMPLE_ROWS).select("text", "label").toArrow() for value in (0, 1)]
-    sample = pa.concat_tables(parts).combine_chunks()
-    texts = sample["text"].combine_chunks()
-    return train(texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks), sample["label"].to_numpy())
+    label, by_hash = F.col(f"`{label_column}`"), F.xxhash64("id")
+    known = labels.select(F.col(f"`{id_column}`").alias("id"), label.cast("int").alias("label")).filter("id is not null")
+    chosen = reduce(DataFrame.union, (known.filter(F.col("label") == value).orderBy(by_hash, "id").limit(SAMPLE_ROWS) for value in (0, 1)))
+    texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text")).filter(F.octet_length("text") <= SAMPLE_BYTES)
+    sample = texts.join(F.broadcast(chosen), "id").orderBy(by_hash, "text").limit(2 * SAMPLE_ROWS).select("text", "label").toArrow().combine_chunks()
+    column = sample["text"].combine_chunks()
+    return train(column if isinstance(column, pa.Array) else pa.concat_arrays(column.chunks), sample["label"].to_numpy())
 
 
 def scored(docs: DataFrame, model: tuple[np.ndarray, float], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

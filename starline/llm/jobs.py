@@ -80,7 +80,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's quality score by a classifier that never saw a third of the labels."""
     docs = _table(spark, source, "documents").select("doc_id", "text")
     known = _table(spark, source, "labels").select("doc_id", "quality").filter(~classifier.held_out())
-    scores = classifier.scored(docs, classifier.fit(docs.join(known, "doc_id"))).withColumnRenamed("id", "doc_id")
+    scores = classifier.scored(docs, classifier.fit(docs, known)).withColumnRenamed("id", "doc_id")
     return scores.select("doc_id", classifier.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

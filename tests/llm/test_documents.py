@@ -216,13 +216,13 @@ def test_classifier_holds_out_and_separates(spark, empty):
     rng = np.random.default_rng(2)
     rows = [(i, made_up(rng, 40) if i % 3 else f"{made_up(rng, 1)} ".join(["*** "] * 30), i % 3 > 0) for i in range(600)]
     docs = spark.createDataFrame([(i, t, int(q)) for i, t, q in rows], "doc_id long, text string, quality int")
-    model = classifier.fit(docs.filter(~classifier.held_out()))
+    model = classifier.fit(docs, docs.filter(~classifier.held_out()))
     scores = {r.id: r for r in classifier.scored(docs, model).collect()}
     held = [i for i, _, _ in rows if zlib.crc32(str(i).encode()) % 3 == 1]
     assert held and all((scores[i].score >= 0.5) == rows[i][2] for i in held)
     odd = spark.createDataFrame([(None, None), (1, ""), (2, "é")], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in classifier.scored(odd, model).collect())
-    nothing = classifier.fit(empty.selectExpr("doc_id", "text", "0 as quality"))
+    nothing = classifier.fit(empty, empty.selectExpr("doc_id", "0 as quality"))
     assert {r.score for r in classifier.scored(odd, nothing).collect()} == {0.5}
 
 
