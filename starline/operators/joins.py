@@ -1,8 +1,7 @@
 """Joins between plays, song records and code tables.
 
-No join here names a physical strategy except for code tables, whose size
-is checked before they are broadcast. Everything else is left to AQE, which
-turns a join into a broadcast only when the runtime size of a side is below
+No join here names a physical strategy. That is left to AQE, which turns a
+join into a broadcast only when the runtime size of a side is below
 ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and splits skewed
 partitions of a sort-merge join (popular songs are hot keys on the play side).
 
@@ -15,19 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest code table (rows) that is broadcast to every task.
-CODE_TABLE_BROADCAST_ROWS = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = CODE_TABLE_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unhinted and joined by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def song_catalog(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Songs with their artist's attributes (inner join on artist_id)."""
     return songs.join(artists, "artist_id", "inner")

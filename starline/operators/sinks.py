@@ -121,6 +121,25 @@ def load_period(df: DataFrame, path: str, period_cols: Sequence[str], many_small
     )
 
 
+def replace_period(df: DataFrame, path: str, period: dict[str, object]) -> None:
+    """Replace one period, named by its partition columns, by the rows of ``df``; other periods stay.
+
+    Without rows the period is empty afterwards, which :func:`load_period`
+    cannot tell from a period that isn't meant.
+    """
+    folder = "/".join(f"{column}={value}" for column, value in period.items())
+    df.drop(*period).hint("rebalance").write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def clear_missing_periods(df: DataFrame, path: str, periods: Sequence[dict[str, object]]) -> None:
+    """Empty those of the loaded ``periods`` for which ``df`` has no row."""
+    columns = list(periods[0]) if periods else []
+    present = {tuple(row) for row in df.select(*columns).distinct().collect()} if periods else set()
+    for period in periods:
+        if tuple(period.values()) not in present:
+            replace_period(df.limit(0), path, period)
+
+
 def load_fact(df: DataFrame, table: str) -> None:
     """Append by column position, no deduplication."""
     df.write.insertInto(table, overwrite=False)
@@ -149,12 +168,15 @@ def create_tables(
     reset: bool = False,
     buckets: int | None = None,
 ) -> None:
-    """Create ``database`` and its tables if absent; ``reset`` drops them first."""
+    """Create ``database`` and its tables if absent; ``reset`` drops them first, with their rows."""
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     create_database(spark, database, root)
     for spec in specs:
         if reset:
             spark.sql(f"DROP TABLE IF EXISTS {database}.{spec.name}")
+            # Dropping leaves the files of a table with a location of its own.
+            nothing = spark.createDataFrame([], spec.struct).write.mode("overwrite")
+            (nothing.partitionBy(*spec.partition_by) if spec.partition_by else nothing).parquet(f"{root}/{spec.name}")
         spark.sql(_ddl(spec, database, f"{root}/{spec.name}").replace("{buckets}", str(n)))
 
 

@@ -9,6 +9,7 @@ fact, so nothing is computed twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,8 @@ from starline.operators import quality as Q
 from starline.operators.sinks import (
     TableSpec,
     create_tables,
-    load_period,
     read_table,
+    replace_period,
     write_distributed,
     write_overwrite,
     write_partitioned,
@@ -165,15 +166,22 @@ def normalize_hour(hour) -> str:
 
 
 @contextmanager
-def single_run(spark: SparkSession, lock_path: str):
-    """Allow at most one active run: an exclusive marker file on the table's
-    file system, removed when the run ends (also when it fails)."""
+def single_run(spark: SparkSession, folder: str, longest_hours: float = 6):
+    """Allow at most one active run: each puts a marker file into ``folder``
+    and goes on only if it is the first. The marker goes when the run ends,
+    also when it fails. That of a killed run counts for
+    ``longest_hours``; a run must not take longer."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(lock_path)
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_run-{uuid.uuid4().hex}.lock")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.createNewFile(path):
-        raise RuntimeError(f"another run holds {lock_path}")
+    fs.createNewFile(path)
     try:
+        own = fs.getFileStatus(path).getModificationTime()
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/_run-*.lock"))
+        marks = [(mark.getModificationTime(), mark.getPath().getName()) for mark in found]
+        first = min(mark for mark in marks if mark[0] > own - longest_hours * 3_600_000)
+        if first[1] != path.getName():
+            raise RuntimeError(f"another run holds {folder}/{first[1]}")
         yield
     finally:
         fs.delete(path, False)
@@ -184,12 +192,12 @@ def run_hourly(spark: SparkSession, song_files: DataFrame, events: DataFrame, ho
     hashed ids, reload users, songs, artists and time, gate on row counts, and
     return the plays appended for H."""
     h = normalize_hour(hour)
-    with single_run(spark, f"{dest}/_run.lock"):
+    with single_run(spark, dest):
         write_overwrite(events.where(file_hour("src_file") == h), f"{dest}/staging_events")
         staged_events = spark.read.schema(events.schema).parquet(f"{dest}/staging_events")
         staged = stage_songs(song_files, f"{dest}/staging_songs")
         fact = M.songplays_scheduled(staged_events, staged).withColumn("hour", F.lit(h))
-        load_period(fact, f"{dest}/songplays", ["hour"])
+        replace_period(fact, f"{dest}/songplays", {"hour": h})
         songplays = read_table(spark, f"{dest}/songplays", HOURLY_SONGPLAYS)
         specs = {s.name: s for s in M.STAR}
         reload = {

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from starline.functions.keys import with_unique_id
 from starline.functions.sas import from_sas_date, nan_to_null
 from starline.functions.text import to_type
-from starline.operators.joins import checked_broadcast
 from starline.operators.profile import profile_approx, profile_exact
 from starline.operators.sinks import TableSpec
 
@@ -247,7 +246,7 @@ def visitors_by_year(info: DataFrame, personal: DataFrame, country, port: str) -
 
 
 def _ports(ports: DataFrame) -> DataFrame:
-    return checked_broadcast(ports.select(F.col("code").alias("_port"), F.col("city").alias("_label")))
+    return ports.select(F.col("code").alias("_port"), F.col("city").alias("_label"))
 
 
 def with_port_label(info: DataFrame, ports: DataFrame) -> DataFrame:
@@ -311,7 +310,7 @@ def foreign_born_in_top_cities(
     rows = labelled.select(label_city(F.col("_label")).alias("city"), label_state(F.col("_label")).alias("state_code"))
     counts = rows.groupBy("city", "state_code").agg(F.count(F.lit(1)).alias("arrivals"))
     top = top_k(counts, k, [F.desc("arrivals"), F.asc("city"), F.asc("state_code")])
-    s = checked_broadcast(states.select(F.col("code").alias("_s_code"), F.upper("state").alias("_s_name")))
+    s = states.select(F.col("code").alias("_s_code"), F.upper("state").alias("_s_name"))
     born = demographics_table.groupBy(F.col("city").alias("_d_city"), F.col("state").alias("_d_state")).agg(
         F.max("foreign_born").alias("foreign_born")
     )

@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType
 
 from starline.functions.keys import with_unique_id_after
 from starline.operators import quality as Q
-from starline.operators.sinks import TableSpec, load_period, read_table, write_if_absent, write_partitioned, write_overwrite
+from starline.operators.sinks import TableSpec, clear_missing_periods, load_period, read_table, write_if_absent, write_partitioned, write_overwrite
 from starline.plans import travel as T
 from starline.session import path_exists
 from starline.sources import labels as LB
@@ -111,6 +111,7 @@ def load_arrival_months(spark: SparkSession, arrivals: DataFrame, dest: str, yea
     top = _stored_max(spark, path, MONTHLY_INFO, "immigration_id")
     rows = with_unique_id_after(rows.drop("immigration_id"), "immigration_id", top).select(*MONTHLY_INFO.columns)
     load_period(rows, path, ["year", "month"])
+    clear_missing_periods(rows, path, [{"year": int(year), "month": int(m)} for m in months])
     return read_table(spark, path, MONTHLY_INFO)
 
 
@@ -125,6 +126,7 @@ def load_temperature_months(spark: SparkSession, city_temps: DataFrame, dest: st
     rows = with_unique_id_after(rows, "temperature_id", top).select(*MONTHLY_TEMPERATURE.columns)
     # centuries of monthly readings: many small periods, none large
     load_period(rows, path, ["year", "month"], many_small=True)
+    clear_missing_periods(rows, path, [{"year": int(y), "month": int(m)} for y, m in periods])
     return read_table(spark, path, MONTHLY_TEMPERATURE)
 
 

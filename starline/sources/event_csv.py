@@ -68,9 +68,9 @@ def event_records(event_files: DataFrame, num_partitions: int | None = None) ->
 
         import pandas as pd
 
+        csv.field_size_limit(2**31 - 1)  # a field may be as long as its file
         cols = ["path", "record_no", *columns]
         for pdf in batches:
-            rows = []
             for path, body in zip(pdf["path"], pdf["body"]):
                 if body is None:
                     continue
@@ -81,10 +81,13 @@ def event_records(event_files: DataFrame, num_partitions: int | None = None) ->
                 if header is None:
                     continue
                 where = {name: i for i, name in enumerate(header)}
-                pos = 0
+                rows, pos = [], 0
                 for rec in reader:
                     if not rec:
                         continue
+                    if len(rows) == 10_000:
+                        yield pd.DataFrame(rows, columns=cols)
+                        rows = []
                     values = []
                     for c in columns:
                         i = where.get(c)
@@ -92,7 +95,7 @@ def event_records(event_files: DataFrame, num_partitions: int | None = None) ->
                         values.append(None if v == "" else v)
                     rows.append((path, pos, *values))
                     pos += 1
-            yield pd.DataFrame(rows, columns=cols)
+                yield pd.DataFrame(rows, columns=cols)
 
     return files.mapInPandas(_split_records, RECORD_SCHEMA)
 

@@ -5,8 +5,9 @@ read as text (so a quoted ``"7"`` and a bare ``7`` both arrive as ``'7'``), and
 then converted with ``try_cast`` so that an unconvertible value is null
 instead of a failed job. Field names match exactly and case-sensitively.
 
-A line is a JSON object only if it parses without a corrupt-record marker
-and is, trimmed, ``{ ... }`` - ``from_json`` alone accepts trailing junk.
+A line is a JSON object only if it parses without a corrupt-record marker,
+is, trimmed, ``{ ... }`` and makes one element of an array that goes on after
+it - ``from_json`` alone accepts trailing junk and a second object.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ def parse_object(raw: Column, fields: Sequence[tuple[str, str]]) -> Column:
 
 
 def is_object(raw: Column, parsed: Column) -> Column:
+    listed = F.from_json(F.concat(F.lit("["), raw, F.lit(', "end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    single = (F.size(listed) == 2) & (F.get(listed, F.lit(1)) == "end")
     return F.coalesce(
-        parsed.isNotNull() & parsed.getField(_CORRUPT).isNull() & raw.rlike(_OBJECT_SHAPE), F.lit(False)
+        parsed.isNotNull() & parsed.getField(_CORRUPT).isNull() & raw.rlike(_OBJECT_SHAPE) & single, F.lit(False)
     )
 
 
