@@ -7,9 +7,9 @@ not counted.
 Exact quartiles use linear interpolation at position q*(count-1) of the
 sorted values. Spark's ``percentile`` aggregate keeps every distinct value
 of a group in one task's memory, which does not scale to a column of unique
-ids, so exact ranks are computed by a distributed sort instead
-(:func:`starline.operators.sequence.with_sequence_id`) and only the few rows
-at the needed ranks are picked out. ``profile_approx`` uses
+ids. Here equal values are counted first, so that a constant column is one row;
+ranks are running sums over the distinct values, sorted in a distributed way,
+and only the few rows that hold the needed ranks are picked out. ``profile_approx`` uses
 ``percentile_approx`` (a mergeable quantile sketch) when a rank error of a
 fraction of a percent is acceptable.
 """
@@ -19,9 +19,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starline.operators.sequence import with_sequence_id
+from starline.session import freeze
 
 QUARTILES = (("p25", 0.25), ("p50", 0.5), ("p75", 0.75))
 OUTPUT = ["column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"]
@@ -56,41 +57,36 @@ def _all_columns(df: DataFrame, cols: Sequence[str], stats: DataFrame) -> DataFr
     )
 
 
+def _ranked(values: DataFrame) -> DataFrame:
+    """Each distinct value of a column with the first rank it takes, from 0, and the one after its last."""
+    counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    dealt = freeze(counted.repartitionByRange("column_name", "value").withColumn("_part", F.spark_partition_id()))
+    sizes = dealt.groupBy("column_name", "_part").agg(F.sum("_n").alias("_size"))
+    earlier = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("column_name", "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("column_name", "_part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = dealt.withColumn("_end", F.sum("_n").over(within)).join(before, ["column_name", "_part"])
+    return ranked.select("column_name", "value", (F.col("_before") + F.col("_end") - F.col("_n")).alias("_from"), (F.col("_before") + F.col("_end")).alias("_to"))
+
+
 def profile_exact(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     values = _values(df, cols)
     moments = _moments(values)
-    ranked = with_sequence_id(values, "_rank", ["column_name", "value"], start=0)
-    # Rank of the first value of each column, and the two ranks around each quartile.
-    starts = ranked.groupBy("column_name").agg(F.min("_rank").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    targets = []
-    for name, q in QUARTILES:
-        pos = F.lit(q) * (F.col("_n") - 1)
-        targets.append(
-            starts.select(
-                "column_name",
-                F.lit(name).alias("_q"),
-                (F.col("_start") + F.floor(pos)).cast("long").alias("_lo"),
-                (F.col("_start") + F.ceil(pos)).cast("long").alias("_hi"),
-                (pos - F.floor(pos)).alias("_frac"),
-            )
-        )
-    t = targets[0].unionByName(targets[1]).unionByName(targets[2])
-    # Three rows per column: a bounded table, so broadcasting it is safe.
-    wanted = t.select("column_name", F.col("_lo").alias("_rank")).unionByName(
-        t.select("column_name", F.col("_hi").alias("_rank"))
-    ).distinct()
-    picked = ranked.join(F.broadcast(wanted), ["column_name", "_rank"], "inner").select("_rank", "value")
-    lo = picked.select(F.col("_rank").alias("_lo"), F.col("value").alias("_lo_v"))
-    hi = picked.select(F.col("_rank").alias("_hi"), F.col("value").alias("_hi_v"))
-    quart = (
-        t.join(F.broadcast(lo), "_lo", "left")
-        .join(F.broadcast(hi), "_hi", "left")
-        .select("column_name", "_q", (F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * F.col("_frac")).alias("v"))
-        .groupBy("column_name")
-        .pivot("_q", [name for name, _ in QUARTILES])
-        .agg(F.first("v"))
+    place = {name: F.lit(q) * (F.col("count") - 1) for name, q in QUARTILES}
+    # One row per column: a bounded table, so broadcasting it is safe.
+    wanted = F.broadcast(moments.select("column_name", *[p.alias(name) for name, p in place.items()]))
+
+    def value_at(rank):
+        return F.max(F.when((F.col("_from") <= rank) & (rank < F.col("_to")), F.col("value")))
+
+    picked = _ranked(values).join(wanted, "column_name").groupBy("column_name")
+    ends = picked.agg(
+        *[value_at(F.floor(name)).alias(f"{name}_lo") for name in place],
+        *[value_at(F.ceil(name)).alias(f"{name}_hi") for name in place],
+        *[F.first(F.col(name) - F.floor(name)).alias(f"{name}_part") for name in place],
     )
-    return _all_columns(df, cols, moments.join(quart, "column_name", "left"))
+    quartiles = [(F.col(f"{n}_lo") + (F.col(f"{n}_hi") - F.col(f"{n}_lo")) * F.col(f"{n}_part")).alias(n) for n in place]
+    return _all_columns(df, cols, moments.join(ends.select("column_name", *quartiles), "column_name", "left"))
 
 
 def profile_approx(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> DataFrame:
