@@ -127,7 +127,8 @@ def replace_period(df: DataFrame, path: str, period: dict[str, object]) -> None:
     Without rows the period is empty afterwards, which :func:`load_period`
     cannot tell from a period that isn't meant.
     """
-    folder = "/".join(f"{column}={value}" for column, value in period.items())
+    kinds = {field.name: float if field.dataType.typeName() in ("double", "float") else str for field in df.schema.fields}
+    folder = "/".join(f"{column}={kinds[column](value)}" for column, value in period.items())
     df.drop(*period).hint("rebalance").write.mode("overwrite").parquet(f"{path}/{folder}")
 
 

@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from starline.operators.sinks import TableSpec, create_tables, load_period, replace_period
+from starline.operators.sinks import TableSpec, clear_missing_periods, create_tables, load_period, replace_period
 from starline.plans.music import USERS
 from starline.plans.music_pipeline import single_run
 from starline.sources.event_csv import EVENT_COLUMNS, event_records
@@ -20,6 +20,10 @@ def test_a_rerun_without_rows_empties_its_period_only(spark, scratch_dir):
     load_period(rows, f"{scratch_dir}/t", ["hour"])
     replace_period(rows.limit(0), f"{scratch_dir}/t", {"hour": "a"})
     assert [r.n for r in spark.read.parquet(f"{scratch_dir}/t").collect()] == [2]
+    years = spark.createDataFrame([(2016.0, 1), (2017.0, 2)], "year double, n int")
+    load_period(years, f"{scratch_dir}/y", ["year"])
+    clear_missing_periods(years.where("n = 2"), f"{scratch_dir}/y", [{"year": 2016}, {"year": 2017}])
+    assert [r.n for r in spark.read.parquet(f"{scratch_dir}/y").collect()] == [2]
 
 
 def test_one_run_at_a_time_and_stale_markers_expire(spark, scratch_dir):
