@@ -183,6 +183,11 @@ def music_star_keyed(spark: SparkSession, source: str) -> DataFrame:
     return _run_keyed(spark, source)["songplays"]
 
 
+def songplays_by_hour(spark: SparkSession, source: str) -> DataFrame:
+    """Health report of the keyed fact: plays, plays matched to a song and users of each hour that has plays."""
+    return M.plays_by_hour(music_star_keyed(spark, source))
+
+
 def music_star_warehouse(spark: SparkSession, source: str) -> DataFrame:
     """Build, write and check the warehouse star; return its songplays."""
     _start(spark)

@@ -102,3 +102,11 @@ def test_sequence_ids_follow_total_order(spark):
     got = {(r.a, r.b, r.c): r.seq for r in with_sequence_id(df, "seq", ["a", "b", "c"], start=10).collect()}
     want = {row: i + 10 for i, row in enumerate(sorted(rows))}
     assert got == want
+
+
+def test_plays_by_hour(spark):
+    from starline.plans.music import plays_by_hour
+
+    rows = [("2018-11-01 10:00:00", "s", 1), ("2018-11-01 10:59:59", None, 1), ("2018-11-01 11:00:00", "s", 2)]
+    plays = spark.createDataFrame(rows, "t string, song_id string, user_id long").selectExpr("cast(t as timestamp_ntz) start_time", "song_id", "user_id")
+    assert {(r.hour_start.hour, r.plays, r.matched, r.users) for r in plays_by_hour(plays).collect()} == {(10, 2, 1, 1), (11, 1, 1, 1)}
