@@ -175,10 +175,10 @@ def create_tables(
     for spec in specs:
         if reset:
             spark.sql(f"DROP TABLE IF EXISTS {database}.{spec.name}")
-            # Dropping leaves the files of a table with a location of its own.
-            nothing = spark.createDataFrame([], spec.struct).write.mode("overwrite")
-            (nothing.partitionBy(*spec.partition_by) if spec.partition_by else nothing).parquet(f"{root}/{spec.name}")
         spark.sql(_ddl(spec, database, f"{root}/{spec.name}").replace("{buckets}", str(n)))
+        if reset:
+            # Dropping leaves the files of a table with a location of its own.
+            load_dimension(spark.createDataFrame([], spec.struct), f"{database}.{spec.name}", truncate=True)
 
 
 def create_database(spark: SparkSession, database: str, root: str) -> None:
@@ -203,8 +203,10 @@ def write_query_table(
     statistics skip row groups for the clustering key."""
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One task writes a bucket, or several if it is large; the number of files stays near that of buckets.
     (
         df.select(*spec.columns)
+        .hint("rebalance", *spec.bucket_by)
         .write.mode("overwrite")
         .format("parquet")
         .bucketBy(n, *spec.bucket_by)
@@ -227,6 +229,8 @@ def write_distributed(
     a small table plainly; small tables are broadcast at join time instead of
     being copied to every node."""
     spark = df.sparkSession
+    if dist_key:
+        df = df.hint("rebalance", *dist_key)  # splits a bucket with a popular or null key over tasks
     writer = df.write.mode("overwrite").format("parquet").option("path", location)
     if dist_key:
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,18 +10,21 @@ described in each docstring.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starline.operators import quality as Q
-from starline.operators.sinks import read_table, write_csv_quoted, write_overwrite
+from starline.operators.sinks import TableSpec, read_table, write_csv_quoted, write_overwrite, write_partitioned
 from starline.plans import incremental as INC
+from starline.plans import listening_reports as R
 from starline.plans import lookups as LK
 from starline.plans import music as M
 from starline.plans import music_pipeline as MP
 from starline.plans import travel as T
 from starline.plans import travel_pipeline as TP
-from starline.session import freeze, job_dir, use_utc
+from starline.session import freeze, job_dir, path_exists, use_utc
 from starline.sources import event_csv as EC
 from starline.sources import labels as LB
 from starline.sources import logs as L
@@ -36,41 +39,79 @@ def _start(spark: SparkSession) -> None:
     use_utc(spark)
 
 
+def _stored_partitioned(rows: DataFrame, job: str, source: str, spec: TableSpec) -> DataFrame:
+    """Replace the job's table, laid out by the spec's partition columns, and return it as stored."""
+    path = f"{job_dir(rows.sparkSession, job, source)}/{spec.name}"
+    write_partitioned(rows.select(*spec.columns), path, spec.partition_by)
+    return read_table(rows.sparkSession, path, spec)
+
+
+def _stored_if_absent(rows: DataFrame, job: str, source: str, spec: TableSpec) -> DataFrame:
+    """Write the job's table if there is none, and return it as stored. An
+    earlier table stays as it is; the rows as built now are then returned."""
+    path = f"{job_dir(rows.sparkSession, job, source)}/{spec.name}"
+    rows = rows.select(*spec.columns)
+    if path_exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        return rows
+    write_overwrite(rows, path)
+    return read_table(rows.sparkSession, path, spec)
+
+
 # ---------------------------------------------------------------- staging
 
 
+def _stored_song_lines(spark: SparkSession, source: str, job: str) -> DataFrame:
+    """Song file lines, parsed once and stored by the reason for which staging
+    rejects them: those without one are staged, the other folders are the quarantine."""
+    path = f"{job_dir(spark, job, source)}/song_lines"
+    parsed = S.parse_song_files(read_input(spark, source, "song_files"))
+    parsed.write.mode("overwrite").partitionBy("reason").parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
+
+
 def stage_song_files(spark: SparkSession, source: str) -> DataFrame:
-    """Staged song records (path, line, ten typed song keys), written as
-    Parquet over earlier staging and returned from storage."""
+    """Song records (path, line, ten typed song keys) as staged; other lines go to quarantine."""
     _start(spark)
-    dest = job_dir(spark, "stage_song_files", source)
-    return MP.stage_songs(read_input(spark, source, "song_files"), f"{dest}/staging_songs")
+    return S.staged_songs(_stored_song_lines(spark, source, "stage_song_files"))
 
 
 def song_quarantine(spark: SparkSession, source: str) -> DataFrame:
-    """Song file lines that are not JSON objects or lack a song_id, with the reason."""
+    """Song file lines that are not JSON objects or lack a song_id, with the reason, as stored."""
     _start(spark)
-    return S.song_quarantine(read_input(spark, source, "song_files"))
+    return S.quarantined_songs(_stored_song_lines(spark, source, "song_quarantine"))
 
 
 def stage_listen_events(spark: SparkSession, source: str) -> DataFrame:
-    """Newly delivered log lines parsed into typed events."""
+    """Newly delivered log lines parsed into typed events; the others go to quarantine."""
     _start(spark)
-    return L.stage_listen_events(read_input(spark, source, "log_drops"))
+    return L.staged_events(_stored_log_lines(spark, source, "stage_listen_events"))
+
+
+def _stored_log_lines(spark: SparkSession, source: str, job: str) -> DataFrame:
+    """Delivered log lines, parsed once and stored by the reason for which staging
+    rejects them: those without one are staged, the other folders are the quarantine."""
+    path = f"{job_dir(spark, job, source)}/log_lines"
+    parsed = L.parse_log_lines(read_input(spark, source, "log_drops"))
+    parsed.write.mode("overwrite").partitionBy("reason").parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
 
 
 def log_quarantine(spark: SparkSession, source: str) -> DataFrame:
-    """Log lines that staging rejects, with the reason; the quarantine is
-    written next to the staged events and returned from storage."""
+    """Log lines that staging rejects, with the reason, as stored beside the staged events."""
     _start(spark)
-    dest = job_dir(spark, "log_staging", source)
-    parsed = L.parse_log_lines(read_input(spark, source, "log_drops"))
-    # One parse feeds both outputs, each a replace of the previous staging.
-    parsed.write.mode("overwrite").partitionBy("reason").parquet(f"{dest}/parsed")
-    stored = spark.read.parquet(f"{dest}/parsed")
-    write_overwrite(L.staged_events(stored.where(F.col("reason").isNull())), f"{dest}/staged_events")
-    write_overwrite(L.quarantined_lines(stored), f"{dest}/quarantine")
-    return spark.read.schema("path string, line_no int, raw string, reason string").parquet(f"{dest}/quarantine")
+    return L.quarantined_lines(_stored_log_lines(spark, source, "log_quarantine"))
+
+
+def stage_run_files(spark: SparkSession, source: str, day=None, template: str = L.RUN_FILES, json_paths=None) -> DataFrame:
+    """Stage the log files of one day's run, which a path template finds, in
+    place of those of the run before. Without ``day``, the earliest one with files."""
+    _start(spark)
+    lines = read_input(spark, source, "log_drops")
+    day = day or L.earliest_run(lines, template)
+    staged = L.stage_run(lines, template, day, json_paths)
+    path = f"{job_dir(spark, 'stage_run_files', source)}/staging_events"
+    write_overwrite(staged, path)
+    return spark.read.schema(staged.schema).parquet(path)
 
 
 def stage_log_json_paths(spark: SparkSession, source: str, json_paths=L.DEFAULT_JSON_PATHS) -> DataFrame:
@@ -142,9 +183,9 @@ def time_keyed(spark: SparkSession, source: str) -> DataFrame:
 
 
 def time_lake(spark: SparkSession, source: str) -> DataFrame:
-    """Seconds with a play as the lake writes them; Sunday is weekday 1."""
+    """Seconds with a play, stored by year and month; Sunday is weekday 1."""
     _start(spark)
-    return M.time_lake(_log(spark, source))
+    return _stored_partitioned(M.time_lake(_log(spark, source)), "time_lake", source, MP.LAKE_TIME)
 
 
 def time_from_fact(spark: SparkSession, source: str) -> DataFrame:
@@ -185,7 +226,34 @@ def music_star_keyed(spark: SparkSession, source: str) -> DataFrame:
 
 def songplays_by_hour(spark: SparkSession, source: str) -> DataFrame:
     """Health report of the keyed fact: plays, plays matched to a song and users of each hour that has plays."""
-    return M.plays_by_hour(music_star_keyed(spark, source))
+    _start(spark)
+    return R.plays_by_hour(M.keyed_fact_rows(_log(spark, source), _songs(spark, source)))
+
+
+def song_charts_weekly(spark: SparkSession, source: str) -> DataFrame:
+    """Every matched song ranked by its plays in each week, Monday to Sunday."""
+    _start(spark)
+    staged = freeze(_songs(spark, source))
+    return R.song_charts_weekly(M.keyed_fact_rows(_log(spark, source), staged), M.catalog(staged))
+
+
+def unmatched_songs(spark: SparkSession, source: str) -> DataFrame:
+    """Songs that were played but are not in the catalog as logged, and why."""
+    _start(spark)
+    return R.unmatched_songs(_log(spark, source), freeze(M.catalog(_songs(spark, source))))
+
+
+def user_level_history(spark: SparkSession, source: str) -> DataFrame:
+    """Each user's subscription levels over time: one row for each unbroken period."""
+    _start(spark)
+    return R.user_level_history(_log(spark, source))
+
+
+def scheduled_table_loads(spark: SparkSession, source: str) -> DataFrame:
+    """Load the scheduled star's tables twice, appending plays and reloading the rest; their sizes after each run."""
+    _start(spark)
+    dest = job_dir(spark, "scheduled_table_loads", source)
+    return MP.run_table_loads(spark, _songs(spark, source), _log(spark, source), dest, _database("music_loads", dest))
 
 
 def music_star_warehouse(spark: SparkSession, source: str) -> DataFrame:
@@ -315,17 +383,23 @@ def value_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def country_codes(spark: SparkSession, source: str) -> DataFrame:
     _start(spark)
-    return LB.country_codes(_labels(spark, source))
+    return _stored_if_absent(LB.country_codes(_labels(spark, source)), "country_codes", source, T.COUNTRY_CODES)
 
 
 def port_codes(spark: SparkSession, source: str) -> DataFrame:
     _start(spark)
-    return LB.port_codes(_labels(spark, source))
+    return _stored_if_absent(LB.port_codes(_labels(spark, source)), "port_codes", source, T.PORT_CODES)
 
 
 def state_codes(spark: SparkSession, source: str) -> DataFrame:
     _start(spark)
-    return LB.state_codes(_labels(spark, source))
+    return _stored_if_absent(LB.state_codes(_labels(spark, source)), "state_codes", source, T.STATE_CODES)
+
+
+def unknown_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Country, port, state and travel-mode codes of arrivals that the label program doesn't explain."""
+    _start(spark)
+    return T.unknown_codes(_arrivals(spark, source), _labels(spark, source))
 
 
 def country_code_search(spark: SparkSession, source: str, text: str = "") -> DataFrame:
@@ -339,28 +413,30 @@ def _arrivals(spark, source):
 
 
 def immigration_info(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct arrival records, stored by state code."""
     _start(spark)
-    return T.immigration_info(_arrivals(spark, source))
+    return _stored_partitioned(T.immigration_info(_arrivals(spark, source)), "immigration_info", source, T.IMMIGRATION_INFO)
 
 
 def immigration_personal(spark: SparkSession, source: str) -> DataFrame:
     _start(spark)
-    return T.immigration_personal(_arrivals(spark, source))
+    return _stored_if_absent(T.immigration_personal(_arrivals(spark, source)), "immigration_personal", source, T.IMMIGRATION_PERSONAL)
 
 
 def immigration_airline(spark: SparkSession, source: str) -> DataFrame:
     _start(spark)
-    return T.immigration_airline(_arrivals(spark, source))
+    return _stored_if_absent(T.immigration_airline(_arrivals(spark, source)), "immigration_airline", source, T.IMMIGRATION_AIRLINE)
 
 
 def temperature_us(spark: SparkSession, source: str, country: str = T.DEFAULT_COUNTRY) -> DataFrame:
     _start(spark)
-    return T.temperature_us(read_input(spark, source, "city_temps"), country)
+    rows = T.temperature_us(read_input(spark, source, "city_temps"), country)
+    return _stored_if_absent(rows, f"temperature/{quote(country, safe='')}", source, T.TEMPERATURE)
 
 
 def demographics(spark: SparkSession, source: str) -> DataFrame:
     _start(spark)
-    return T.demographics(read_input(spark, source, "city_demo"))
+    return _stored_if_absent(T.demographics(read_input(spark, source, "city_demo")), "demographics", source, T.DEMOGRAPHICS)
 
 
 def demographics_population(spark: SparkSession, source: str) -> DataFrame:
@@ -489,22 +565,45 @@ def arrivals_landing(spark: SparkSession, source: str) -> DataFrame:
     return TP.land_arrivals(spark, _arrivals(spark, source), job_dir(spark, "arrivals_landing", source))
 
 
+def _month_append(spark: SparkSession, source: str, spec: TableSpec, job: str, month) -> DataFrame:
+    """Store all other months of arrivals, then load one month of 2016 into the same table."""
+    arrivals, dest = _arrivals(spark, source), job_dir(spark, job, source)
+    others = arrivals.where(~((F.col("i94yr") == 2016.0) & (F.col("i94mon") == float(month))))
+    TP.load_all_months(spark, others, dest, spec)
+    return TP.load_month(spark, arrivals, dest, spec, 2016.0, float(month))
+
+
 def travel_monthly_append(spark: SparkSession, source: str, month=None) -> DataFrame:
     """Load one month of 2016 arrivals into the stored arrivals fact, after
     the other months; return that month's stored rows. Without ``month``, the
-    latest month present."""
+    latest month of 2016 present."""
     _start(spark)
-    arrivals = _arrivals(spark, source).where(F.col("i94yr") == 2016.0)
-    months = [r[0] for r in arrivals.select("i94mon").where(~F.isnan("i94mon")).distinct().collect()]
     if month is None:
-        month = max(months)
-    dest = job_dir(spark, "travel_monthly_append", source)
-    others = [m for m in months if m != float(month)]
-    TP.load_arrival_months(spark, arrivals, dest, 2016.0, others)
-    stored = TP.load_arrival_months(spark, arrivals, dest, 2016.0, [month])
+        known = (F.col("i94yr") == 2016.0) & ~F.isnan("i94mon")
+        month = _arrivals(spark, source).where(known).agg(F.max("i94mon")).first()[0]
+    stored = _month_append(spark, source, TP.MONTHLY_INFO, "travel_monthly_append", month)
     return stored.where((F.col("year") == 2016.0) & (F.col("month") == float(month)))
 
 
+def personal_monthly_append(spark: SparkSession, source: str, month=4) -> DataFrame:
+    """Load one month of 2016 into the stored travellers, which keep their other months; return the table."""
+    _start(spark)
+    return _month_append(spark, source, TP.MONTHLY_PERSONAL, "personal_monthly_append", month)
+
+
+def airline_monthly_append(spark: SparkSession, source: str, month=4) -> DataFrame:
+    """Load one month of 2016 into the stored flight records, which keep their other months; return the table."""
+    _start(spark)
+    return _month_append(spark, source, TP.MONTHLY_AIRLINE, "airline_monthly_append", month)
+
+
+def demographics_yearly_append(spark: SparkSession, source: str, year: int = 2016) -> DataFrame:
+    """Load one year's city demographics into the stored table, which keeps its other years; return that year."""
+    _start(spark)
+    stored = TP.load_demographics_year(spark, read_input(spark, source, "city_demo"), job_dir(spark, "demographics_yearly_append", source), year)
+    return stored.where(F.col("year") == year)
+
+
 def temperature_monthly_append(spark: SparkSession, source: str, year=None, month=None) -> DataFrame:
     """Load one month of temperature_us after the other months; return that
     month's stored rows. Without parameters, the latest month present."""
@@ -534,39 +633,39 @@ def event_csv_extract(spark: SparkSession, source: str) -> DataFrame:
     written as fully quoted CSV and returned."""
     _start(spark)
     dest = job_dir(spark, "event_csv_extract", source)
-    extract = _records(spark, source, keep_position=False)
+    extract = freeze(_records(spark, source, keep_position=False))
     write_csv_quoted(extract, f"{dest}/event_datafile")
     return extract
 
 
-def _lookup_tables(spark, source) -> dict[str, DataFrame]:
-    root = job_dir(spark, "lookup_tables_load", source)
-    database = _database("listening", root)
-    LK.load_tables(spark, _records(spark, source), database, root).collect()
-    return {s.name: spark.table(f"{database}.{s.name}") for s in LK.LOOKUPS}
+def _lookup_table(spark: SparkSession, source: str, name: str, job: str) -> DataFrame:
+    """Load one lookup table and return it as stored, grouped by its lookup key."""
+    root = job_dir(spark, job, source)
+    database = _database(job, root)
+    LK.load_tables(spark, _records(spark, source), database, root, reset=True, names=[name])
+    return spark.table(f"{database}.{name}")
 
 
 def lookup_tables_load(spark: SparkSession, source: str) -> DataFrame:
     """Create and load the three lookup tables; rows held by each afterwards."""
     _start(spark)
     root = job_dir(spark, "lookup_tables_load", source)
-    database = _database("listening", root)
-    return LK.load_tables(spark, _records(spark, source), database, root)
+    return LK.load_tables(spark, _records(spark, source), _database("listening", root), root)
 
 
 def plays_by_session(spark: SparkSession, source: str) -> DataFrame:
     _start(spark)
-    return LK.build(_records(spark, source), "plays_by_session")
+    return _lookup_table(spark, source, "plays_by_session", "plays_by_session")
 
 
 def plays_by_user_session(spark: SparkSession, source: str) -> DataFrame:
     _start(spark)
-    return LK.build(_records(spark, source), "plays_by_user_session")
+    return _lookup_table(spark, source, "plays_by_user_session", "plays_by_user_session")
 
 
 def users_by_song(spark: SparkSession, source: str) -> DataFrame:
     _start(spark)
-    return LK.build(_records(spark, source), "users_by_song")
+    return _lookup_table(spark, source, "users_by_song", "users_by_song")
 
 
 def _busiest(df: DataFrame, keys: list[str]):
@@ -577,7 +676,7 @@ def song_at_position(spark: SparkSession, source: str, session_id=None, item=Non
     """The song at one position of one session. Without parameters: the
     session with most plays (lowest id on a tie) at its first position."""
     _start(spark)
-    table = _lookup_tables(spark, source)["plays_by_session"]
+    table = _lookup_table(spark, source, "plays_by_session", "song_at_position")
     if session_id is None or item is None:
         session_id = _busiest(table, ["session_id"])[0]
         item = table.where(F.col("session_id") == session_id).agg(F.min("item_in_session")).first()[0]
@@ -588,7 +687,7 @@ def session_playlist(spark: SparkSession, source: str, user_id=None, session_id=
     """One user's plays in one session in order. Without parameters: the
     (user, session) with most plays, lowest ids on a tie."""
     _start(spark)
-    table = _lookup_tables(spark, source)["plays_by_user_session"]
+    table = _lookup_table(spark, source, "plays_by_user_session", "session_playlist")
     if user_id is None or session_id is None:
         row = _busiest(table, ["user_id", "session_id"])
         user_id, session_id = row[0], row[1]
@@ -599,7 +698,7 @@ def listeners_of_song(spark: SparkSession, source: str, title=None) -> DataFrame
     """Users who played a title. Without a title: the title with most
     listeners (first in order on a tie)."""
     _start(spark)
-    table = _lookup_tables(spark, source)["users_by_song"]
+    table = _lookup_table(spark, source, "users_by_song", "listeners_of_song")
     if title is None:
         title = _busiest(table, ["song_title"])[0]
     return LK.listeners_of_song(table, title)
@@ -628,16 +727,14 @@ def songplays_append_ids(spark: SparkSession, source: str) -> DataFrame:
 
 
 def users_level_upsert(spark: SparkSession, source: str) -> DataFrame:
-    """Merge newly delivered plays into the keyed user dimension; return the
-    whole table after the merge, as stored."""
-    _start(spark)
-    dest = job_dir(spark, "users_level_upsert", source)
-    users = MP.run_keyed(
-        spark, read_input(spark, source, "song_files"), _log(spark, source), dest, _database("music_upsert", dest)
-    )["users"]
-    merged = freeze(INC.upsert_users(users, _delivered(spark, source)))
-    write_overwrite(merged.select(*M.USERS.columns), f"{dest}/users")
-    return read_table(spark, f"{dest}/users", M.USERS)
+    """Build the keyed user dimension, merge newly delivered plays into it and
+    return the whole table as stored."""
+    _start(spark)
+    path = f"{job_dir(spark, 'users_level_upsert', source)}/users"
+    write_overwrite(M.users_keyed(_log(spark, source)).select(*M.USERS.columns), path)
+    merged = freeze(INC.upsert_users(read_table(spark, path, M.USERS), _delivered(spark, source)))
+    write_overwrite(merged.select(*M.USERS.columns), path)
+    return read_table(spark, path, M.USERS)
 
 
 def replay_check(spark: SparkSession, source: str) -> DataFrame:

@@ -14,6 +14,8 @@ key on the write order, so a hot key never becomes one huge sorted group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,16 +131,19 @@ def listeners_of_song(users_by_song: DataFrame, title: str) -> DataFrame:
     )
 
 
-def load_tables(spark: SparkSession, records: DataFrame, database: str, root: str, reset: bool = False) -> DataFrame:
-    """Create the three tables if absent, write ``records`` into each (a later
+def load_tables(spark: SparkSession, records: DataFrame, database: str, root: str, reset: bool = False, names: Sequence[str] = tuple(ROWS)) -> DataFrame:
+    """Create the named tables if absent, write ``records`` into each (a later
     write to a key replaces the earlier row), and return (table_name, rows).
 
     The merged result is frozen before it replaces the stored table, since it
     was computed from that table.
     """
-    create_tables(spark, database, LOOKUPS, root, reset=reset)
+    specs = [ROWS[name][0] for name in names]
+    create_tables(spark, database, specs, root, reset=reset)
+    if len(specs) > 1:
+        records = freeze(records)  # files are split into records once
     counts = []
-    for spec in LOOKUPS:
+    for spec in specs:
         name = f"{database}.{spec.name}"
         stored = spark.table(name)
         merged = freeze(load(stored, records, spec.name))

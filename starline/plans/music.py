@@ -308,6 +308,11 @@ def songplays_scheduled(events: DataFrame, staged_songs: DataFrame) -> DataFrame
     return rows.withColumn("songplay_id", ids).select(*FACT_COLUMNS)
 
 
+def keyed_fact_rows(events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """The rows of ``songplays_keyed`` without ids: for reports, which need no numbering."""
+    return fact_rows(match_first(plays(events), catalog(staged_songs)))
+
+
 def fact_counts(events: DataFrame, staged_songs: DataFrame, variant: str) -> DataFrame:
     """Fact rows and matched rows of a variant, without numbering them."""
     p = plays(events)
@@ -322,11 +327,3 @@ def fact_counts(events: DataFrame, staged_songs: DataFrame, variant: str) -> Dat
     else:
         raise ValueError(f"unknown variant {variant!r}")
     return m.agg(F.count(F.lit(1)).alias("songplays"), F.count("song_id").alias("matched"))
-
-
-def plays_by_hour(songplays: DataFrame) -> DataFrame:
-    """Plays, those with a song id and distinct users by the hour in which plays started."""
-    hour = F.date_trunc("hour", "start_time").cast("timestamp_ntz").alias("hour_start")
-    return songplays.where(F.col("start_time").isNotNull()).groupBy(hour).agg(
-        F.count(F.lit(1)).alias("plays"), F.count("song_id").alias("matched"), F.count_distinct("user_id").alias("users")
-    )

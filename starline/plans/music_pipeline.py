@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from starline.operators import quality as Q
 from starline.operators.sinks import (
     TableSpec,
     create_tables,
+    load_dimension,
+    load_fact,
     read_table,
     replace_period,
     write_distributed,
@@ -27,6 +30,7 @@ from starline.operators.sinks import (
     write_partitioned,
 )
 from starline.plans import music as M
+from starline.session import freeze
 from starline.sources.songs import SONG_COLUMNS, stage_song_files
 
 STAGED_SONGS = TableSpec(
@@ -43,9 +47,10 @@ LAKE_SONGPLAYS = TableSpec(
 )
 LAKE_SONGS = TableSpec("songs", M.SONGS.schema, key=("song_id",), partition_by=("year", "artist_id"))
 LAKE_TIME = TableSpec("time", M.TIME.schema, key=("start_time",), partition_by=("year", "month"))
+SCHEDULED_SONGPLAYS = M.SONGPLAYS.schema.replace("songplay_id bigint", "songplay_id string")  # hashed ids
 HOURLY_SONGPLAYS = TableSpec(
     "songplays",
-    M.SONGPLAYS.schema.replace("songplay_id bigint", "songplay_id string") + ", hour string",
+    SCHEDULED_SONGPLAYS + ", hour string",
     partition_by=("hour",),
 )
 
@@ -215,6 +220,36 @@ def run_hourly(spark: SparkSession, song_files: DataFrame, events: DataFrame, ho
     return appended.drop("hour")
 
 
+def run_table_loads(spark: SparkSession, staged_songs: DataFrame, events: DataFrame, dest: str, database: str) -> DataFrame:
+    """Run the configured loads of the scheduled star twice over empty tables:
+    (table_name, mode, rows_first, rows_second).
+
+    ``append`` adds the query's rows, repeats included; ``reload`` puts them in
+    place of the table's. Columns are filled by position.
+    """
+    specs = [replace(spec, schema=SCHEDULED_SONGPLAYS) if spec is M.SONGPLAYS else spec for spec in M.STAR]
+    create_tables(spark, database, specs, dest, reset=True)
+    staged_songs = freeze(staged_songs)
+    loads = [
+        ("songplays", "append", lambda: M.songplays_scheduled(events.where(file_hour("src_file") != ""), staged_songs)),
+        ("users", "reload", lambda: M.users_distinct(events)),
+        ("songs", "reload", lambda: M.songs_distinct(staged_songs)),
+        ("artists", "reload", lambda: M.artists_distinct(staged_songs)),
+        ("time", "reload", lambda: M.time_table(spark.table(f"{database}.songplays"), SUNDAY_0)),
+    ]
+    sizes = {name: [] for name, _, _ in loads}
+    for _ in range(2):
+        for name, mode, query in loads:
+            table = f"{database}.{name}"
+            if mode == "append":
+                load_fact(query(), table)
+            else:
+                load_dimension(query(), table, truncate=True)
+            sizes[name].append(spark.table(table).count())
+    rows = [(name, mode, *sizes[name]) for name, mode, _ in loads]
+    return spark.createDataFrame(rows, "table_name string, mode string, rows_first bigint, rows_second bigint")
+
+
 def hours_present(events: DataFrame) -> DataFrame:
     return events.select(file_hour("src_file").alias("hour")).distinct()
 
@@ -229,7 +264,7 @@ def variant_counts(events: DataFrame, song_files: DataFrame) -> DataFrame:
     line belongs to exactly one hour, so the union of the hourly facts is
     the scheduled fact over all lines, computed here in one job.
     """
-    staged = stage_song_files(song_files)
+    staged = freeze(stage_song_files(song_files))  # each variant joins it
     p = M.plays(events)
     play_secs = p.select(M.from_epoch_ms_seconds("ts").alias("start_time")).distinct()
     sunday = F.lit(dt.date(2018, 11, 4))
@@ -248,10 +283,10 @@ def variant_counts(events: DataFrame, song_files: DataFrame) -> DataFrame:
     }
     parts = []
     for variant in ("keyed", "warehouse", "lake", "scheduled"):
-        facts = M.fact_counts(events, staged, variant)
         v = F.lit(variant).alias("variant")
-        parts.append(facts.select(v, F.lit("songplays").alias("metric"), F.col("songplays").alias("value")))
-        parts.append(facts.select(v, F.lit("matched").alias("metric"), F.col("matched").alias("value")))
+        facts = M.fact_counts(events, staged, variant)
+        both = [F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in ("songplays", "matched")]
+        parts.append(facts.select(v, F.inline(F.array(*both))))
         parts.append(users[variant].agg(F.count(F.lit(1)).alias("value")).select(v, F.lit("users").alias("metric"), "value"))
         parts.append(times[variant].agg(F.count(F.lit(1)).alias("value")).select(v, F.lit("time_rows").alias("metric"), "value"))
     metrics = parts[0]
@@ -276,6 +311,7 @@ __all__ = [
     "run_hourly",
     "run_keyed",
     "run_lake",
+    "run_table_loads",
     "run_warehouse",
     "variant_counts",
 ]

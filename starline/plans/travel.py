@@ -22,6 +22,7 @@ from starline.functions.sas import from_sas_date, nan_to_null
 from starline.functions.text import to_type
 from starline.operators.profile import profile_approx, profile_exact
 from starline.operators.sinks import TableSpec
+from starline.sources.labels import COUNTRY_FORMAT, MODE_FORMAT, PORT_FORMAT, STATE_FORMAT
 
 # Arrival record columns as decoded, in file order.
 ARRIVALS = TableSpec(
@@ -117,8 +118,13 @@ def immigration_info(arrivals: DataFrame) -> DataFrame:
     return with_unique_id(out, "immigration_id").withColumn("country", F.lit(DEFAULT_COUNTRY))
 
 
-def immigration_personal(arrivals: DataFrame) -> DataFrame:
-    d = arrivals.select("cicid", "i94cit", "i94res", "biryear", "gender", "insnum").distinct()
+def _period(monthly: bool) -> list[Column]:
+    return [F.col("i94yr").alias("year"), F.col("i94mon").alias("month")] if monthly else []
+
+
+def immigration_personal(arrivals: DataFrame, monthly: bool = False) -> DataFrame:
+    """Distinct travellers; with ``monthly``, distinct within each month, with its year and month."""
+    d = arrivals.select("cicid", "i94cit", "i94res", "biryear", "gender", "insnum", *_period(monthly)).distinct()
     out = d.select(
         F.col("cicid").alias("cic_id"),
         F.col("i94cit").alias("citizen_country"),
@@ -126,18 +132,21 @@ def immigration_personal(arrivals: DataFrame) -> DataFrame:
         F.col("biryear").alias("birth_year"),
         "gender",
         F.col("insnum").alias("ins_num"),
+        *d.columns[6:],
     )
     return with_unique_id(out, "personal_id")
 
 
-def immigration_airline(arrivals: DataFrame) -> DataFrame:
-    d = arrivals.select("cicid", "airline", "admnum", "fltno", "visatype").distinct()
+def immigration_airline(arrivals: DataFrame, monthly: bool = False) -> DataFrame:
+    """Distinct flight records; ``monthly`` as for travellers."""
+    d = arrivals.select("cicid", "airline", "admnum", "fltno", "visatype", *_period(monthly)).distinct()
     out = d.select(
         F.col("cicid").alias("cic_id"),
         "airline",
         F.col("admnum").alias("admin_num"),
         F.col("fltno").alias("flight_number"),
         F.col("visatype").alias("visa_type"),
+        *d.columns[5:],
     )
     return with_unique_id(out, "airline_id")
 
@@ -325,6 +334,33 @@ def country_code_search(countries: DataFrame, text: str) -> DataFrame:
     return countries.where(F.col("country").contains(text)).select("code", "country")
 
 
+# Which block of value labels explains the codes of each arrivals column.
+CODE_FORMATS = {"i94cit": COUNTRY_FORMAT, "i94res": COUNTRY_FORMAT, "i94port": PORT_FORMAT, "i94addr": STATE_FORMAT, "i94mode": MODE_FORMAT}
+
+
+def decimal_text(number: Column) -> Column:
+    """A double as decimal text, without a fraction if it is whole."""
+    places = F.rtrim(number.try_cast("decimal(38,15)").cast("string"), F.lit("0"))
+    return F.coalesce(F.rtrim(places, F.lit(".")), number.cast("string"))
+
+
+def unknown_codes(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
+    """Codes in the arrivals that the value labels don't explain, with the number of records that have them.
+
+    Numbers are known by their value, texts as written but for trailing blanks.
+    """
+    numeric = [name for name in CODE_FORMATS if name in ARRIVAL_NUMERIC]
+    codes = {name: F.when(~F.isnan(name), F.col(name)).cast("string") if name in numeric else F.rtrim(name) for name in CODE_FORMATS}
+    listed = F.array(*(F.struct(F.lit(name).alias("column_name"), code.alias("code")) for name, code in codes.items()))
+    counts = arrivals.select(F.inline(listed)).where(F.col("code").isNotNull()).groupBy("column_name", "code").agg(F.count(F.lit(1)).alias("records"))
+    is_number = F.col("column_name").isin(numeric)
+    counts = counts.withColumn("code", F.when(is_number, decimal_text(F.col("code").try_cast("double"))).otherwise(F.col("code")))
+    columns = F.array(*(F.struct(F.lit(name).alias("column_name"), F.lit(block).alias("_format")) for name, block in CODE_FORMATS.items()))
+    known = labels.select("format", F.col("code").alias("_code"), F.inline(columns)).where(F.col("format") == F.col("_format"))
+    known = known.select("column_name", F.when(is_number, decimal_text(F.col("_code").try_cast("double"))).otherwise(F.col("_code")).alias("code"))
+    return counts.join(known, ["column_name", "code"], "left_anti").groupBy("column_name", "code").agg(F.sum("records").alias("records"))
+
+
 def arrivals_profile(arrivals: DataFrame) -> DataFrame:
     return profile_exact(arrivals, ARRIVAL_NUMERIC)
 

@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from starline.functions.keys import with_unique_id_after
 from starline.operators import quality as Q
-from starline.operators.sinks import TableSpec, clear_missing_periods, load_period, read_table, write_if_absent, write_partitioned, write_overwrite
+from starline.operators.sinks import TableSpec, clear_missing_periods, load_period, read_table, replace_period, write_if_absent, write_partitioned, write_overwrite
 from starline.plans import travel as T
-from starline.session import path_exists
+from starline.session import freeze, path_exists
 from starline.sources import labels as LB
 
 MONTHLY_INFO = TableSpec(T.IMMIGRATION_INFO.name, T.IMMIGRATION_INFO.schema, partition_by=("year", "month"))
+MONTHLY_PERSONAL = TableSpec(T.IMMIGRATION_PERSONAL.name, f"{T.IMMIGRATION_PERSONAL.schema}, year double, month double", partition_by=("year", "month"))
+MONTHLY_AIRLINE = TableSpec(T.IMMIGRATION_AIRLINE.name, f"{T.IMMIGRATION_AIRLINE.schema}, year double, month double", partition_by=("year", "month"))
+YEARLY_DEMOGRAPHICS = TableSpec(T.DEMOGRAPHICS.name, f"{T.DEMOGRAPHICS.schema}, year int", partition_by=("year",))
+# How each table that is loaded by month is made of arrivals, and its id column.
+MONTHLY = {
+    MONTHLY_INFO.name: (T.immigration_info, "immigration_id"),
+    MONTHLY_PERSONAL.name: (partial(T.immigration_personal, monthly=True), "personal_id"),
+    MONTHLY_AIRLINE.name: (partial(T.immigration_airline, monthly=True), "airline_id"),
+}
 MONTHLY_TEMPERATURE = TableSpec(T.TEMPERATURE.name, T.TEMPERATURE.schema, partition_by=("year", "month"))
 LANDED = TableSpec("arrivals", T.ARRIVALS.schema + ", year int, month int", partition_by=("year", "month"))
 
 
 def build_warehouse(arrivals: DataFrame, label_text: DataFrame, city_temps: DataFrame, city_demo: DataFrame) -> dict[str, DataFrame]:
-    labels = LB.value_labels(label_text)
+    labels = freeze(LB.value_labels(label_text))  # parsed once for the three code tables
     return {
         "immigration_info": T.immigration_info(arrivals),
         "immigration_personal": T.immigration_personal(arrivals),
@@ -65,25 +75,17 @@ def run_warehouse(
 ) -> DataFrame:
     """Build and write the eight tables, check them, return their row counts.
 
-    Arrivals are read once for the three immigration tables (persisted
-    projection). immigration_info is replaced and partitioned by state code;
-    the others are written only where absent.
+    Each immigration table reads only its own columns of the arrivals.
+    immigration_info is replaced and partitioned by state code; the others are
+    written only where absent.
     """
-    needed = sorted(
-        {"cicid", "i94yr", "i94mon", "i94port", "i94addr", "arrdate", "depdate", "i94mode", "i94visa",
-         "i94cit", "i94res", "biryear", "gender", "insnum", "airline", "admnum", "fltno", "visatype"}
-    )
-    once = arrivals.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        built = build_warehouse(once, label_text, city_temps, city_demo)
-        for spec in T.WAREHOUSE:
-            df = built[spec.name].select(*spec.columns)
-            if spec.partition_by:
-                write_partitioned(df, f"{dest}/{spec.name}", spec.partition_by)
-            else:
-                write_if_absent(df, f"{dest}/{spec.name}")
-    finally:
-        once.unpersist()
+    built = build_warehouse(arrivals, label_text, city_temps, city_demo)
+    for spec in T.WAREHOUSE:
+        df = built[spec.name].select(*spec.columns)
+        if spec.partition_by:
+            write_partitioned(df, f"{dest}/{spec.name}", spec.partition_by)
+        else:
+            write_if_absent(df, f"{dest}/{spec.name}")
     stored = read_stored(spark, dest)
     Q.raise_on_failure(Q.check_not_empty(stored), "not_empty")
     check_dates(read_stored(spark, dest, partition_text=True)["immigration_info"])
@@ -102,17 +104,36 @@ def _stored_max(spark: SparkSession, path: str, spec: TableSpec, id_col: str):
     return read_table(spark, path, spec).agg(F.max(id_col)).first()[0]
 
 
-def load_arrival_months(spark: SparkSession, arrivals: DataFrame, dest: str, year: float, months) -> DataFrame:
-    """Load the given months of one year into the stored arrivals fact,
-    replacing those months only. Ids continue above the stored maximum so
-    they stay unique within the table."""
-    path = f"{dest}/{MONTHLY_INFO.name}"
-    rows = T.immigration_info(arrivals.where((F.col("i94yr") == year) & F.col("i94mon").isin([float(m) for m in months])))
-    top = _stored_max(spark, path, MONTHLY_INFO, "immigration_id")
-    rows = with_unique_id_after(rows.drop("immigration_id"), "immigration_id", top).select(*MONTHLY_INFO.columns)
-    load_period(rows, path, ["year", "month"])
-    clear_missing_periods(rows, path, [{"year": int(year), "month": int(m)} for m in months])
-    return read_table(spark, path, MONTHLY_INFO)
+def _month_rows(spark: SparkSession, arrivals: DataFrame, path: str, spec: TableSpec) -> DataFrame:
+    build, id_column = MONTHLY[spec.name]
+    top = _stored_max(spark, path, spec, id_column)
+    return with_unique_id_after(build(arrivals).drop(id_column), id_column, top).select(*spec.columns)
+
+
+def load_all_months(spark: SparkSession, arrivals: DataFrame, dest: str, spec: TableSpec) -> DataFrame:
+    """Load every month found in ``arrivals`` into a stored immigration table, replacing those months only."""
+    path = f"{dest}/{spec.name}"
+    load_period(_month_rows(spark, arrivals, path, spec), path, spec.partition_by)
+    return read_table(spark, path, spec)
+
+
+def load_month(spark: SparkSession, arrivals: DataFrame, dest: str, spec: TableSpec, year: float, month: float) -> DataFrame:
+    """Replace one month of a stored immigration table by its arrivals, also
+    if there are none. Ids continue above the stored maximum, so that they stay
+    unique within the table."""
+    path = f"{dest}/{spec.name}"
+    chosen = arrivals.where((F.col("i94yr") == float(year)) & (F.col("i94mon") == float(month)))
+    replace_period(_month_rows(spark, chosen, path, spec), path, {"year": year, "month": month})
+    return read_table(spark, path, spec)
+
+
+def load_demographics_year(spark: SparkSession, city_demo: DataFrame, dest: str, year: int) -> DataFrame:
+    """Replace one year of the stored demographics by the file's records; other years stay."""
+    path = f"{dest}/{YEARLY_DEMOGRAPHICS.name}"
+    top = _stored_max(spark, path, YEARLY_DEMOGRAPHICS, "demographic_id")
+    rows = with_unique_id_after(T.demographics(city_demo).drop("demographic_id"), "demographic_id", top).withColumn("year", F.lit(int(year)))
+    replace_period(rows.select(*YEARLY_DEMOGRAPHICS.columns), path, {"year": int(year)})
+    return read_table(spark, path, YEARLY_DEMOGRAPHICS)
 
 
 def load_temperature_months(spark: SparkSession, city_temps: DataFrame, dest: str, periods) -> DataFrame:

@@ -42,11 +42,17 @@ def parse_song_files(song_files: DataFrame) -> DataFrame:
     return stage_json(song_lines(song_files), ("path", "line"), SONG_FIELDS, ("song_id",), "no_song_id")
 
 
-def stage_song_files(song_files: DataFrame) -> DataFrame:
-    parsed = parse_song_files(song_files)
+def staged_songs(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select("path", "line", *SONG_COLUMNS)
 
 
-def song_quarantine(song_files: DataFrame) -> DataFrame:
-    parsed = parse_song_files(song_files)
+def quarantined_songs(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("path", "line", "raw", "reason")
+
+
+def stage_song_files(song_files: DataFrame) -> DataFrame:
+    return staged_songs(parse_song_files(song_files))
+
+
+def song_quarantine(song_files: DataFrame) -> DataFrame:
+    return quarantined_songs(parse_song_files(song_files))

@@ -105,7 +105,7 @@ def test_sequence_ids_follow_total_order(spark):
 
 
 def test_plays_by_hour(spark):
-    from starline.plans.music import plays_by_hour
+    from starline.plans.listening_reports import plays_by_hour
 
     rows = [("2018-11-01 10:00:00", "s", 1), ("2018-11-01 10:59:59", None, 1), ("2018-11-01 11:00:00", "s", 2)]
     plays = spark.createDataFrame(rows, "t string, song_id string, user_id long").selectExpr("cast(t as timestamp_ntz) start_time", "song_id", "user_id")

@@ -145,8 +145,8 @@ def test_monthly_loads_replace_their_month(spark, odd, scratch_dir):
     from starline.plans import travel_pipeline as TP
 
     arrivals = odd["arrivals"].where(F.col("i94yr") == 2016.0)
-    TP.load_arrival_months(spark, arrivals, scratch_dir, 2016.0, [1.0, 2.0, 3.0])
-    once = TP.load_arrival_months(spark, arrivals, scratch_dir, 2016.0, [2.0])
+    TP.load_all_months(spark, arrivals.where("i94mon <= 3"), scratch_dir, TP.MONTHLY_INFO)
+    once = TP.load_month(spark, arrivals, scratch_dir, TP.MONTHLY_INFO, 2016.0, 2.0)
     cols = [c for c in once.columns if c != "immigration_id"]
 
     def rows(df, cond):
@@ -154,7 +154,7 @@ def test_monthly_loads_replace_their_month(spark, odd, scratch_dir):
 
     month, others = F.col("month") == 2.0, F.col("month") != 2.0
     first_month, first_others = rows(once, month), rows(once, others)
-    twice = TP.load_arrival_months(spark, arrivals, scratch_dir, 2016.0, [2.0])
+    twice = TP.load_month(spark, arrivals, scratch_dir, TP.MONTHLY_INFO, 2016.0, 2.0)
     assert rows(twice, month) == first_month and len(first_month) > 0
     assert rows(twice, others) == first_others and len(first_others) > 0
     assert twice.select("immigration_id").distinct().count() == twice.count()
