@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,11 @@ from starline.llm import line_dedup, packing, quality_rules, simhash, substring_
 from starline.session import output_root
 
 
-def _documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with the length of the text as it is now."""
+def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], *counts: str) -> DataFrame:
+    """``docs`` with the texts that an operator leaves, and their lengths. The
+    operator's own ``counts`` are left out; columns of ``docs`` named like them stay."""
+    aside = {name: f"__own_{name}" for name in counts if name in docs.columns}
+    changed = operator(docs.withColumnsRenamed(aside)).drop(*counts).withColumnsRenamed({new: old for old, new in aside.items()})
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
@@ -29,7 +33,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that three or more documents share from all of them but one."""
-    return _documents(line_dedup.without_shared_lines(docs), docs)
+    return _rewritten(docs, line_dedup.without_shared_lines, "n_lines", "n_dropped")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +43,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that a document of smaller id has, too."""
-    return _documents(substring_dedup.without_repeats(docs), docs)
+    return _rewritten(docs, substring_dedup.without_repeats, "n_words", "n_removed")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

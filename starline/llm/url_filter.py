@@ -35,7 +35,10 @@ class RuleArray:
         at = 16
         self.path_lengths = np.fromfile(path, np.int64, path_lengths, offset=at).tolist()
         at += 8 * path_lengths
-        mapped = lambda kind, n, at: np.memmap(path, kind, "r", at, (n,)) if n else np.empty(0, kind)
+
+        def mapped(kind: type, n: int, at: int) -> np.ndarray:
+            return np.memmap(path, kind, "r", at, (n,)) if n else np.empty(0, kind)
+
         self.keys = mapped(np.uint64, count, at)
         self.ends = mapped(np.int64, count + 1, at + 8 * count)
         self.text = mapped(np.uint8, int(self.ends[-1]), at + 16 * count + 8)

@@ -11,7 +11,7 @@ from starline.llm.jobs import URL_RULES
 URLS = [
     "https://www.A.Example.NET/en/1?x=/fr/", "http://example.net/de/", "ftp://example.com/de/5", "http://org/fr/1", "http://b.org/fr", "http://network/x", "http://net", "http://NET/",
     "http://a.net?x/", "http://a.net#/en/", "://example.com/de/", "no scheme.net/", "", None, "http://", "http:///de/", "x://y://example.com/de/", "http://example.com./de/\nnet/", "http://é.net/ü",
-]
+]
 
 
 def plain(url, rules):
