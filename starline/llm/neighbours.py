@@ -3,14 +3,15 @@
 A table cuts some random projections of the vectors into equal steps; a cell holds the
 vectors that fall on the same steps. A query visits cells in the order of its
 estimated chance to find a neighbour there, until the chances add up. Cells from all
-tables give candidates, whose inner products are then computed exactly.
+tables give candidates, whose inner products are then computed exactly. Queries that find
+too few vectors, or only ones farther away than expected, go on to further and larger cells.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +38,16 @@ _NORMAL = np.array([0.5 * (1 + math.erf(x / math.sqrt(2))) for x in _GRID])
 
 @dataclass
 class Index:
-    """Random projections fitted to a sample, and the sample itself."""
+    """Random projections, and what a sample tells about distances."""
 
     projections: np.ndarray  # table, projection, dimension + 1
     longest: float  # the greatest norm of all vectors
     spread: float  # distance at which neighbours are expected
-    sample: np.ndarray
-    sample_ids: np.ndarray
+
+    def coarser(self) -> Index:
+        """The index with one projection less in every table, and so with larger cells; at last one cell of all."""
+        left = self.projections[:, :-1]
+        return replace(self, projections=left if left.shape[1] else left[:1])
 
     def steps(self, vectors: np.ndarray, rest: np.ndarray) -> np.ndarray:
         """Where unit vectors lie on every projection: (table, vector, projection), in step widths."""
@@ -55,12 +59,15 @@ class Index:
         at = self.steps(scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(1))))
         return _numbered(np.clip(np.floor(at), -REACH, REACH - 1).astype(np.int64) + REACH)
 
-    def probes(self, queries: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(query, table, cells) with the cells to visit in the order of their estimated success."""
+    def probes(self, queries: np.ndarray, spreads: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(query, table, cells) with the cells to visit in the order of their estimated success.
+
+        ``spreads``: the distance at which each query's neighbours are expected.
+        """
         edges = np.arange(-REACH, REACH + 1, dtype=float)
         edges[0], edges[-1] = -np.inf, np.inf
         at = self.steps(queries / np.linalg.norm(queries, axis=1)[:, None], np.zeros(len(queries)))
-        chance = np.diff(np.interp((edges - at[..., None]) / self.spread, _GRID, _NORMAL), axis=-1)
+        chance = np.diff(np.interp((edges - at[..., None]) / spreads[:, None, None], _GRID, _NORMAL), axis=-1)
         wanted = 1 - (1 - AIM) ** (1 / len(self.projections))
         allowance = (1 - wanted) / (4 * max(1, chance.shape[2]))  # chance that each projection may leave out
         for table in range(len(chance)):
@@ -74,16 +81,6 @@ class Index:
                     chances, cells = chances[best], cells[best]
                 yield query, table, cells[: 1 + np.searchsorted(np.cumsum(chances), wanted)]
 
-    def known(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[pa.Table, np.ndarray]:
-        """The k nearest in the sample, and an inner product that each query's k nearest surely reach."""
-        found = _compared(ids, queries, np.full(len(ids), -np.inf), self.sample_ids, self.sample, k)
-        order = np.argsort(found["query_id"].to_numpy(), kind="stable")
-        asked, scores = found["query_id"].to_numpy()[order], found["score"].to_numpy()[order]
-        starts = np.searchsorted(asked, ids)
-        full = np.searchsorted(asked, ids, "right") - starts >= k
-        least = np.minimum.reduceat(scores, np.minimum(starts, len(scores) - 1)) if len(scores) else np.zeros(len(ids))
-        return found, np.where(full, least - SLACK, -np.inf)
-
 
 def _numbered(steps: np.ndarray) -> np.ndarray:
     out = np.zeros(steps.shape[:-1], np.int64)
@@ -104,22 +101,24 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _norm(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
+
+
 def fit(vectors: DataFrame, seed: int = 7) -> Index | None:
     """Fit an index to usable vectors (id, vector) of one length; None without any.
 
     Up to SAMPLE vectors, those of least id hash, go to the calling program. They tell at which
     distance neighbours lie, so that queries visit as many cells as the data need.
     """
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    count, longest = vectors.agg(F.count("*"), F.max(norm)).first()
+    count, longest = vectors.agg(F.count("*"), F.max(_norm("vector"))).first()
     if not count:
         return None
     rows = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "vector").toArrow()
-    sample_ids, first = np.unique(rows["id"].to_numpy(), return_index=True)
-    sample = _matrix(rows["vector"])[first]
-    projections = min(12, round(math.log(max(1, count / CELL), 4)))  # none for a small table: it is one cell
+    sample = _matrix(rows["vector"])[np.unique(rows["id"].to_numpy(), return_index=True)[1]]
+    projections = min(12, max(1, round(math.log(max(1, count / CELL), 4))))
     shape = (TABLES, projections, sample.shape[1] + 1)
-    index = Index(np.random.default_rng(seed).standard_normal(shape), longest * (1 + 1e-12), 1.0, sample, sample_ids)
+    index = Index(np.random.default_rng(seed).standard_normal(shape), longest * (1 + 1e-12), 1.0)
     some = sample[::16] / np.linalg.norm(sample[::16], axis=1)[:, None]
     near = np.sort(2 - 2 * some @ sample.T / index.longest, axis=1)  # squared distances; the first is the query's own
     rank = min(len(sample) - 1, max(1, math.ceil(20 * len(sample) / count)))
@@ -162,50 +161,34 @@ def _listed(found: pa.Table) -> pa.Table:
     return pa.table({"query_id": queries[starts], "found": lists})
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
-    """(query_id, rank, id, score): the k vectors found with the largest inner product with each query.
+def _visited(rows: DataFrame, asked: DataFrame, index: Index, k: int) -> DataFrame:
+    """(query_id, found): the best k vectors of every cell that a query visits.
 
-    Queries are the rows of ``vectors`` where ``is_query`` holds; a query isn't its own neighbour.
-    Ties go to the smaller id. Vectors that are null or zero, or hold nulls or numbers that
-    aren't finite, take no part; nor do null ids. The others must be of one length. Rows
-    that repeat an id count once.
+    ``asked`` has the queries (id, vector), the distance at which their neighbours are
+    expected (spread) and the inner product that these surely reach (floor).
     """
-    rows = vectors.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{vector_column}`").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
-    rows = rows.filter(F.col("id").isNotNull() & usable(F.col("vector")))
-    index = fit(rows)
-    if index is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
-    shared = vectors.sparkSession.sparkContext.broadcast(index)  # the sample is the most of it
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                cells = shared.value.cells(_matrix(batch["vector"]))
-                for table, cell in enumerate(cells):
+                for table, cell in enumerate(index.cells(_matrix(batch["vector"]))):
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(cell), table, np.int32)), pa.array(cell), batch["id"], batch["vector"]], ["t", "cell", "id", "vector"])
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, 256) for i in range(0, whole.num_rows, 256)):
-                queries = _matrix(batch["vector"])
-                floors = pa.array(shared.value.known(batch["id"].to_numpy(), queries, k)[1])
-                found = list(shared.value.probes(queries))
-                for table in range(TABLES):
+                found = list(index.probes(_matrix(batch["vector"]), batch["spread"].to_numpy()))
+                for table in range(len(index.projections)):
                     own = [(query, cells) for query, t, cells in found if t == table]
                     row = pa.array(np.repeat([q for q, _ in own], [len(c) for _, c in own]))
                     cell = pa.array(np.concatenate([c for _, c in own]))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(cell), table, np.int32)), cell, batch["id"].take(row), batch["vector"].take(row), floors.take(row)], ["t", "cell", "id", "vector", "floor"]
+                        [pa.array(np.full(len(cell), table, np.int32)), cell, batch["id"].take(row), batch["vector"].take(row), batch["floor"].take(row)], ["t", "cell", "id", "vector", "floor"]
                     )
 
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield from _listed(shared.value.known(batch["id"].to_numpy(), _matrix(batch["vector"]), k)[0]).to_batches()
-
     kind = rows.schema["vector"].dataType.simpleString()
     held = rows.select("id", "vector").mapInArrow(members, f"t int, cell long, id long, vector {kind}")
-    asked = rows.filter("asks").select("id", "vector").mapInArrow(visits, f"t int, cell long, id long, vector {kind}, floor double")
+    asked = asked.select("id", "vector", "spread", "floor").mapInArrow(visits, f"t int, cell long, id long, vector {kind}, floor double")
     # A full cell is dealt to slices, and its visitors see each of them.
     sizes = freeze(held.groupBy("t", "cell").agg(F.ceil(F.count("*") / F.lit(SLICE)).cast("int").alias("slices")))
     held = held.join(sizes, ["t", "cell"]).withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int"))
@@ -218,10 +201,41 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
         return _listed(_compared(queries["id"].to_numpy(), _matrix(queries["vector"]), queries["floor"].to_numpy(), others["id"].to_numpy(), _matrix(others["vector"]), k))
 
     lists = "query_id long, found array<struct<less double, id long>>"
-    found = asked.groupBy("t", "cell", "slice").cogroup(held.groupBy("t", "cell", "slice")).applyInArrow(lambda queries, others: compare(queries, others), lists)
-    found = found.union(rows.filter("asks").select("id", "vector").mapInArrow(sampled, lists))
+    return asked.groupBy("t", "cell", "slice").cogroup(held.groupBy("t", "cell", "slice")).applyInArrow(lambda queries, others: compare(queries, others), lists)
+
+
+def _merged(found: DataFrame, k: int) -> DataFrame:
+    """One row for each query, with the k best of all that was found for it."""
     # The same id from several tables has the same score, and so stands side by side.
     merged = found.groupBy("query_id").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
     once = F.transform(F.array("found"), lambda s: F.filter(s, lambda x, i: (i == 0) | (x.id != F.get(s, F.greatest(i - 1, F.lit(0))).id)))[0]
-    ranked = merged.select("query_id", F.posexplode(F.slice(once, 1, k)).alias("place", "hit"))
+    return merged.select("query_id", F.slice(once, 1, k).alias("found"))
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+    """(query_id, rank, id, score): the k vectors found with the largest inner product with each query.
+
+    Queries are the rows of ``vectors`` where ``is_query`` holds; a query isn't its own neighbour.
+    Each gets k vectors if there are so many. Ties go to the smaller id. Vectors that are null or
+    zero, or hold nulls or numbers that aren't finite, take no part; nor do null ids. The others
+    must be of one length. Rows that repeat an id count once.
+    """
+    rows = vectors.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{vector_column}`").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
+    rows = rows.filter(F.col("id").isNotNull() & usable(F.col("vector")))
+    index = fit(rows)
+    if index is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
+    asked = rows.filter("asks").select("id", "vector", F.lit(index.spread).alias("spread"), F.lit(float("-inf")).alias("floor"))
+    found = freeze(_merged(_visited(rows, asked, index, k), k))
+    while index.projections.shape[1]:
+        # Whoever has k vectors knows how far away the k nearest are at most, and looks that far once.
+        last = -F.get("found", F.lit(k - 1))["less"]
+        distance = F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * last / (_norm("vector") * index.longest)))
+        again = asked.join(found, F.col("id") == F.col("query_id"), "left").filter(last.isNull() | (distance > F.col("spread") + SLACK))
+        asked = freeze(again.select("id", "vector", F.coalesce(distance, F.lit(2.0)).alias("spread"), F.coalesce(last - SLACK, F.lit(float("-inf"))).alias("floor")))
+        if asked.isEmpty():
+            break
+        index = index.coarser()
+        found = freeze(_merged(found.union(_visited(rows, asked, index, k)), k))
+    ranked = found.select("query_id", F.posexplode("found").alias("place", "hit"))
     return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "hit.id", (-F.col("hit.less")).alias("score"))

@@ -62,3 +62,24 @@ def test_nearest_vectors(spark, monkeypatch):
     assert of[1000] == [7, *range(1001, 1010)]
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
     assert neighbours.nearest(table.filter("vec_id < 5"), F.lit(True)).count() == 20
+
+
+def test_hashing_finds_neighbours_far_beyond_the_sample(spark, monkeypatch):
+    """Each single query finds most of its neighbours, and as many as it asks for, though few vectors fit the index."""
+    monkeypatch.setattr(neighbours, "CELL", 60)
+    monkeypatch.setattr(neighbours, "SAMPLE", 150)
+    rng = np.random.default_rng(6)
+    vectors = rng.standard_normal((6000, 12)) * rng.uniform(0.3, 1, (6000, 1))
+    vectors[:3000] = vectors[rng.integers(0, 30, 3000)] + 0.1 * vectors[:3000]  # half of them in clusters
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    for k, least in ((10, 0.5), (700, 0.8)):
+        of = {}
+        for row in neighbours.nearest(table, F.col("vec_id") % 40 == 0, k=k).collect():
+            of.setdefault(row.query_id, set()).add(row.id)
+        assert set(of) == set(range(0, 6000, 40)) and {len(ids) for ids in of.values()} == {k}
+        recall = []
+        for query, ids in of.items():
+            scores = vectors @ vectors[query]
+            scores[query] = -np.inf
+            recall.append(len(ids & set(np.argsort(-scores)[:k].tolist())) / k)
+        assert np.mean(recall) >= 0.95 and min(recall) >= least, (k, np.mean(recall), min(recall))
