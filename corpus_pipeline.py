@@ -2,6 +2,7 @@
 
 Every stage takes the documents that the one before it left, reads all of them and
 returns documents with the same columns; the last one returns token sequences.
+Stages decide row by row, also where ids are null or repeated: an id only tells which copy stays.
 ``run`` writes each stage's result as Parquet and reads it back for the next.
 """
 
@@ -18,17 +19,37 @@ from starline.llm import line_dedup, packing, quality_rules, simhash, substring_
 from starline.session import output_root
 
 
-def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], *counts: str) -> DataFrame:
+ROW = "__row"
+
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, and the name of a column that tells all rows apart and sorts them by doc_id.
+
+    That is doc_id itself if none is null or repeated. Otherwise the documents are stored with
+    a key of their own, in which null ids come last.
+    """
+    if docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        return docs, "doc_id"
+    path = f"{output_root(docs.sparkSession)}/corpus_pipeline/{uuid.uuid4().hex}-keyed"
+    # The second order spreads a common id over several tasks.
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.monotonically_increasing_id())
+    ordered.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), ROW
+
+
+def _rewritten(docs: DataFrame, operator: Callable[..., DataFrame], *counts: str) -> DataFrame:
     """``docs`` with the texts that an operator leaves, and their lengths. The
     operator's own ``counts`` are left out; columns of ``docs`` named like them stay."""
     aside = {name: f"__own_{name}" for name in counts if name in docs.columns}
-    changed = operator(docs.withColumnsRenamed(aside)).drop(*counts).withColumnsRenamed({new: old for old, new in aside.items()})
+    keyed, key = _keyed(docs)
+    changed = operator(keyed.withColumnsRenamed(aside), id_column=key).drop(*counts).withColumnsRenamed({new: old for old, new in aside.items()})
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality rules reject."""
-    return quality_rules.accepted(docs)
+    keyed, key = _keyed(docs)
+    return quality_rules.accepted(keyed, id_column=key).select(*docs.columns)
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,11 +59,12 @@ def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with close SimHash fingerprints."""
-    return simhash.without_near_duplicates(docs)
+    keyed, key = _keyed(docs)
+    return simhash.without_near_duplicates(keyed, id_column=key).select(*docs.columns)
 
 
 def passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that a document of smaller id has, too."""
+    """Cut passages of 50 words or more that a document before it in the order of ids has, too."""
     return _rewritten(docs, substring_dedup.without_repeats, "n_words", "n_removed")
 
 

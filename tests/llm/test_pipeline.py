@@ -59,7 +59,7 @@ def test_clean_documents_pass_and_repeats_go(spark, scratch_dir, texts):
 
 
 def test_nulls_repeats_and_clashing_columns(spark, scratch_dir, texts):
-    """Every stage keeps the columns of its input. Documents without an id are never dropped as someone else's copy."""
+    """Every stage keeps the columns of its input. Copies go whatever their ids are."""
     clean = texts[0]
     extra = ", ".join(f"{name} string" for name in CLASHES)
     rows = [(i, clean[i], None, None, None) for i in (1, 1, 2)] + [(None, clean[1], "en", None, 5), (None, None, None, None, None)]
@@ -69,10 +69,29 @@ def test_nulls_repeats_and_clashing_columns(spark, scratch_dir, texts):
         kept = stage(spark, docs, scratch_dir)
         assert kept.dtypes == docs.dtypes
         assert {tuple(r) for r in kept.select(*CLASHES).collect()} == {("clash",) * len(CLASHES)}
-    left = decoded(spark, scratch_dir)
-    assert left[2] == clean[2] and None in left
-    # The pieces of both rows, and one's end token, which decodes to a quote.
-    assert sorted(left[1].replace('"', "")) == sorted(2 * clean[1])
+    # The shared line stays in the last document, and null ids come last.
+    assert decoded(spark, scratch_dir) == {None: clean[1], 1: "", 2: clean[2]}
+
+
+def test_rows_are_judged_one_by_one(spark, scratch_dir, texts):
+    """Null and shared ids neither save a row nor take another one along."""
+    clean, _, passage, line = texts
+    head, tail = " ".join(clean[8].split()[:60]), " ".join(clean[9].split()[:60])
+    rows = {
+        "quality": [(None, "too short"), (7, "too short"), (7, clean[1]), (None, clean[2])],
+        "lines": [(None, f"{clean[i]}\n{line}") for i in (1, 2)] + [(7, f"{line}\n{clean[3]}"), (7, f"{clean[4]}\n{clean[5]}")],
+        "near_duplicates": [(None, clean[1]), (None, clean[1]), (7, clean[2]), (7, clean[3]), (3, clean[3])],
+        "passages": [(None, f"{head} {passage}"), (None, f"{tail} {passage}"), (7, clean[2]), (7, clean[3])],
+    }
+    left = {}
+    for name, some in rows.items():
+        docs = spark.createDataFrame([(i, text, "en", "web", len(text)) for i, text in some], COLUMNS)
+        left[name] = [(r.doc_id, r.text) for r in getattr(corpus_pipeline, name)(spark, docs, scratch_dir).collect()]
+    assert sorted(left["quality"], key=str) == sorted([(7, clean[1]), (None, clean[2])], key=str)
+    assert sum(line in text for _, text in left["lines"]) == 1 and len(left["lines"]) == 4
+    assert (7, f"{clean[4]}\n{clean[5]}") in left["lines"]
+    assert sorted(left["near_duplicates"], key=str) == sorted([(None, clean[1]), (7, clean[2]), (3, clean[3])], key=str)
+    assert sum(passage in text for _, text in left["passages"]) == 1 and {(7, clean[2]), (7, clean[3])} < set(left["passages"])
 
 
 def test_no_documents(spark, scratch_dir):
