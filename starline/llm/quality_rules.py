@@ -35,7 +35,8 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 def _packed_windows(words: Column) -> Column:
     """Every 3-word window as one number, sorted: the upper bits of its hash, then its position.
 
-    Equal windows come together. With n words, 64 - log2(n) bits tell windows apart.
+    Equal windows come together. With n words, 64 - log2(n) bits tell windows apart, so that
+    others can seem equal in a long text.
     """
     packed = _with(
         F.struct(words.alias("words"), _position_bits(words).alias("bits")),
@@ -51,22 +52,32 @@ def _position_bits(words: Column) -> Column:
     return F.length(F.bin(F.size(words)))
 
 
-def _covered_words(windows: Column, mask: Column) -> Column:
-    """How many words lie in windows that the sorted array holds twice or more, first ones included."""
+def _covered_words(words: Column, windows: Column, mask: Column) -> Column:
+    """How many words lie in windows that a text has twice or more, first ones included.
+
+    The sorted array of windows tells which may be equal; their words decide.
+    """
 
     def same(a: Column, b: Column, mask: Column) -> Column:
         return F.coalesce(a.bitwiseXOR(b).between(F.lit(0), mask), F.lit(False))
 
     def places(x: Column) -> Column:
         twins = F.filter(x.s, lambda v, k: same(v, F.get(x.s, k + 1), x.mask) | same(v, F.get(x.s, k - 1), x.mask))
-        return F.sort_array(F.transform(twins, lambda v: v.bitwiseAND(x.mask)))
+        spelled = F.transform(twins, lambda v: _with(v.bitwiseAND(x.mask).cast("int"), lambda at: F.struct(F.slice(x.words, at + 1, 3).alias("window"), at.alias("at"))))
+        return _with(F.sort_array(spelled), repeated)
+
+    def repeated(s: Column) -> Column:
+        def equal(a: Column, b: Column) -> Column:
+            return F.coalesce(a["window"] == b["window"], F.lit(False))
+
+        return F.sort_array(F.transform(F.filter(s, lambda v, k: equal(v, F.get(s, k + 1)) | equal(v, F.get(s, k - 1))), lambda v: v["at"]))
 
     def total(p: Column) -> Column:
         steps = F.transform(p, lambda v, k: F.least(F.lit(3), F.coalesce(F.get(p, k + 1) - v, F.lit(3))))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda a, b: a + b)
 
     repeats = _with(F.struct(windows.alias("s"), mask.alias("mask")), lambda x: F.filter(x.s, lambda v, k: same(v, F.get(x.s, k + 1), x.mask)))
-    covered = _with(_with(F.struct(windows.alias("s"), mask.alias("mask")), places), total)
+    covered = _with(_with(F.struct(words.alias("words"), windows.alias("s"), mask.alias("mask")), places), total)
     return F.when(F.size(repeats) == 0, F.lit(0).cast("long")).otherwise(covered)  # most texts repeat nothing
 
 
@@ -95,8 +106,9 @@ def measured(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _packed_windows(F.col("words")).alias("windows"),
         (F.call_function("shiftleft", F.lit(1).cast("long"), _position_bits(F.col("words"))) - 1).alias("mask"),
+        "words",
     )
-    return counted.select(*counted.columns[:-2], _covered_words(F.col("windows"), F.col("mask")).alias("n_repeat_words"))
+    return counted.select(*counted.columns[:-3], _covered_words(F.col("words"), F.col("windows"), F.col("mask")).alias("n_repeat_words"))
 
 
 def limits(docs: DataFrame) -> DataFrame:

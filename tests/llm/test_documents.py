@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import tokenizers
 import xxhash
+from pyspark.sql import functions as F
 
 from starline.llm import bpe, classifier, jobs, line_dedup, packing, quality_rules, sharding, simhash, substring_dedup
 
@@ -180,6 +181,14 @@ def test_quality_measures_and_verdicts(docs, empty, texts):
     assert quality_rules.judged(empty).count() == 0
 
 
+def test_windows_of_one_shortened_hash_are_no_repeats(spark, monkeypatch):
+    """Positions leave only a few bits of the hashes, as in a very long text."""
+    monkeypatch.setattr(quality_rules, "_position_bits", lambda words: F.lit(58))
+    plain = " ".join(f"w{i}" for i in range(400))
+    rows = [(1, plain, "en", "web", ""), (2, f"{plain} w7 w8 w9 w10 end w7 w8 w9", "en", "web", "")]
+    assert {r.id: r.n_repeat_words for r in quality_rules.measured(spark.createDataFrame(rows, SCHEMA)).collect()} == {1: 0, 2: 11}
+
+
 def test_quality_limits_follow_language_and_source(spark):
     """Long words are usual in one source and odd in the other."""
     rng = np.random.default_rng(1)
