@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starline.llm import bpe, classifier, line_dedup, neighbours, packing, quality_rules, sharding, simhash, substring_dedup, url_filter
+from starline.llm import bpe, classifier, language_id, line_dedup, merkle, neighbours, packing, phrases, quality_rules, sharding, simhash, substring_dedup, url_filter
+from starline.session import freeze
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -89,3 +90,36 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     found = substring_dedup.without_repeats(_table(spark, source, "documents").select("doc_id", "text"))
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \\t-\\r]+", " "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, source: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language that belong together most."""
+    return phrases.collocations(_table(spark, source, "documents"))
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's language as a model tells it that never saw a third of the documents."""
+    docs = _table(spark, source, "documents")
+    model = language_id.fit(docs, ~classifier.held_out())
+    found = language_id.predicted(docs, model).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", classifier.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's digest, the roots above it and its proof, checked against texts of which a fifth were altered.
+
+    An altered text has its letters A-Z in lower case. The check fails for those that had any.
+    """
+    docs = _table(spark, source, "documents")
+
+    def digest(text: Column) -> Column:
+        return merkle.digest([*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text])
+
+    text = F.col("text")
+    lower = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, line_dedup.UPPER, line_dedup.LOWER))
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    # Only digests are sorted and moved, not the texts.
+    leaves = freeze(docs.select("doc_id", "source", digest(text).alias("leaf"), F.when(altered, digest(lower)).alias("altered")))
+    found = merkle.with_proofs(leaves)
+    found = found.withColumn("folded_root", merkle.folded(F.coalesce("altered", "leaf"), F.col("proof")))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
