@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starline.llm.batches import buffer_of, mixed, slices, span_hashes, word_spans
@@ -87,6 +88,18 @@ class Slice:
         return pc.binary_join_element_wise(*(words.take(pa.array(first + k)) for k in range(length)), pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
+@contextmanager
+def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries run in here remove what they shuffled when they end, so that passes don't add up on disk."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _passes(codes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     place = codes >> np.uint64(64 - FILTER_BITS)
     return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -130,8 +143,9 @@ def counted(docs: DataFrame, max_words: int = 3, min_count: int = 10, lang_colum
     """
     docs = docs.select(F.coalesce(F.col(f"`{lang_column}`"), F.lit("und")).alias("lang"), F.col(f"`{text_column}`").alias("text"))
     filters: list[np.ndarray] = []
-    for length in range(1, max_words + 1):
-        filters.append(_mined(docs, length, filters, math.ceil(min_count / SHARDS)))
+    with _brief_shuffles(docs.sparkSession):
+        for length in range(1, max_words + 1):
+            filters.append(_mined(docs, length, filters, math.ceil(min_count / SHARDS)))
     known = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +177,9 @@ def collocations(
     Ties in rank go to the more frequent phrase, then in the order of bytes. ``n`` counts the
     language's words. See ``counted`` for words, nulls and what makes a phrase.
     """
-    counts = freeze(counted(docs, max_words, min_count, lang_column, text_column))
+    found = counted(docs, max_words, min_count, lang_column, text_column)
+    with _brief_shuffles(found.sparkSession):
+        counts = freeze(found)
     totals = counts.filter("words is null").select("lang", F.col("n"))
     known = counts.filter("words is not null").select("lang", "phrase", F.col("n").alias("found"))
     longer = counts.filter("words > 1").select("lang", "words", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("list"))
