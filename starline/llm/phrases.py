@@ -27,8 +27,10 @@ from starline.session import freeze
 #: Shards to mine. With more shards than min_count, every phrase seen once would be frequent in one.
 SHARDS = 3
 #: Bytes of text whose phrases a task adds up at a time.
-SLICE_BYTES = 8 << 20
-#: The bitmap has 2 ** FILTER_BITS bits, 16 MB. If phrases share a bit, more of them are counted, none is lost.
+SLICE_BYTES = 4 << 20
+#: Bits by which a shard tells phrases apart while it is mined.
+CODE_BITS = 40
+#: The bitmap has 2 ** FILTER_BITS bits, 16 MB. If phrases share a bit or a code, more of them are counted, none is lost.
 FILTER_BITS = 27
 #: Characters that end a piece of text; no phrase reaches across them.
 STOPS = b".,;:!?\n\x0b\x0c\r"
@@ -106,8 +108,8 @@ def _passes(codes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
 
 
 def _bitmap(codes: DataFrame) -> np.ndarray:
-    """A bit for the upper bits of each code."""
-    place = F.shiftrightunsigned("code", 64 - FILTER_BITS) + 1  # these functions count from 1
+    """A bit for the upper bits of each mined code."""
+    place = F.shiftright("code", CODE_BITS - FILTER_BITS) + 1  # these functions count from 1
     parts = codes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     out = np.zeros(1 << FILTER_BITS - 3, np.uint8)
     for part, bits in zip(*(column.to_pylist() for column in parts.toArrow().columns), strict=True):
@@ -123,7 +125,8 @@ def _mined(docs: DataFrame, length: int, filters: list[np.ndarray], support: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text", SLICE_BYTES):
-                codes, counts = np.unique(Slice(rows).phrases(length, known.value)[1], return_counts=True)
+                codes = Slice(rows).phrases(length, known.value)[1] >> np.uint64(64 - CODE_BITS)
+                codes, counts = np.unique(codes, return_counts=True)
                 shard = np.full(len(codes), rows["shard"][0].as_py(), np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(codes.view(np.int64)), pa.array(counts)], ["shard", "code", "n"])
 
