@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -25,6 +26,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+# Stands for several lookup columns, since Spark skips buckets only if there is one bucket column.
+LOOKUP_KEY = "lookup_key"
+
 # Column types a table spec may declare.
 _TYPES = {
     "string": StringType,
@@ -64,6 +68,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [f.name for f in self.struct.fields]
 
+    @property
+    def bucket_column(self) -> str | None:
+        """The one column whose value names a row's bucket."""
+        return LOOKUP_KEY if len(self.bucket_by) > 1 else next(iter(self.bucket_by), None)
+
 
 def write_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
@@ -151,12 +160,13 @@ def load_dimension(df: DataFrame, table: str, truncate: bool = False) -> None:
 
 
 def _ddl(spec: TableSpec, database: str, location: str) -> str:
-    parts = [f"CREATE TABLE IF NOT EXISTS {database}.{spec.name} ({spec.schema}) USING parquet"]
+    derived = f", {LOOKUP_KEY} bigint" if spec.bucket_column == LOOKUP_KEY else ""
+    parts = [f"CREATE TABLE IF NOT EXISTS {database}.{spec.name} ({spec.schema}{derived}) USING parquet"]
     if spec.partition_by:
         parts.append(f"PARTITIONED BY ({', '.join(spec.partition_by)})")
     if spec.bucket_by:
         sort = f" SORTED BY ({', '.join(spec.sort_by)})" if spec.sort_by else ""
-        parts.append(f"CLUSTERED BY ({', '.join(spec.bucket_by)}){sort} INTO {{buckets}} BUCKETS")
+        parts.append(f"CLUSTERED BY ({spec.bucket_column}){sort} INTO {{buckets}} BUCKETS")
     parts.append(f"LOCATION '{location}'")
     return " ".join(parts)
 
@@ -178,18 +188,13 @@ def create_tables(
         spark.sql(_ddl(spec, database, f"{root}/{spec.name}").replace("{buckets}", str(n)))
         if reset:
             # Dropping leaves the files of a table with a location of its own.
-            load_dimension(spark.createDataFrame([], spec.struct), f"{database}.{spec.name}", truncate=True)
+            load_dimension(spark.createDataFrame([], spark.table(f"{database}.{spec.name}").schema), f"{database}.{spec.name}", truncate=True)
 
 
 def create_database(spark: SparkSession, database: str, root: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/_{database}.db'")
 
 
-def drop_tables(spark: SparkSession, database: str, names: Sequence[str]) -> None:
-    for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-
-
 def write_query_table(
     df: DataFrame,
     database: str,
@@ -199,23 +204,35 @@ def write_query_table(
 ) -> None:
     """Write a key-unique lookup table grouped by its partition key and sorted
     by its full key: bucketed on ``spec.bucket_by``, sorted on ``spec.sort_by``.
-    A lookup by partition key reads one bucket; the sort lets Parquet min/max
-    statistics skip row groups for the clustering key."""
+    A lookup by partition key (see :func:`look_up`) reads one bucket; the sort lets
+    Parquet min/max statistics skip row groups for the clustering key."""
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # One task writes a bucket, or several if it is large; the number of files stays near that of buckets.
+    derived = [F.xxhash64(*spec.bucket_by).alias(LOOKUP_KEY)] if spec.bucket_column == LOOKUP_KEY else []
     (
-        df.select(*spec.columns)
+        df.select(*spec.columns, *derived)
         .hint("rebalance", *spec.bucket_by)
         .write.mode("overwrite")
         .format("parquet")
-        .bucketBy(n, *spec.bucket_by)
+        .bucketBy(n, spec.bucket_column)
         .sortBy(*spec.sort_by)
         .option("path", location)
         .saveAsTable(f"{database}.{spec.name}")
     )
 
 
+def look_up(table: DataFrame, spec: TableSpec, **key) -> DataFrame:
+    """The rows of a table written by :func:`write_query_table` with these values in its bucket columns."""
+    kinds = {field.name: field.dataType for field in spec.struct.fields}
+    values = {name: F.lit(key[name]).cast(kinds[name]) for name in spec.bucket_by}
+    if spec.bucket_column == LOOKUP_KEY:
+        table = table.where(F.col(LOOKUP_KEY) == F.xxhash64(*values.values()))
+    for name, value in values.items():
+        table = table.where(F.col(name) == value)
+    return table.select(*spec.columns)
+
+
 def write_distributed(
     df: DataFrame,
     database: str,

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from starline.operators import quality as Q
 from starline.operators.sinks import TableSpec, read_table, write_csv_quoted, write_overwrite, write_partitioned
+from starline.plans import daily_listeners as DL
 from starline.plans import incremental as INC
 from starline.plans import listening_reports as R
 from starline.plans import lookups as LK
 from starline.plans import music as M
 from starline.plans import music_pipeline as MP
+from starline.plans import recommendations as RC
 from starline.plans import travel as T
+from starline.plans import travel_days as TD
 from starline.plans import travel_pipeline as TP
 from starline.session import freeze, job_dir, path_exists, use_utc
 from starline.sources import event_csv as EC
@@ -243,6 +246,30 @@ def unmatched_songs(spark: SparkSession, source: str) -> DataFrame:
     return R.unmatched_songs(_log(spark, source), freeze(M.catalog(_songs(spark, source))))
 
 
+def song_match_suggestions(spark: SparkSession, source: str) -> DataFrame:
+    """Catalog songs that resemble each played but unmatched song, to mend titles and artists by."""
+    _start(spark)
+    catalog = freeze(M.catalog(_songs(spark, source)))
+    return RC.match_suggestions(freeze(R.unmatched_songs(_log(spark, source), catalog)), catalog)
+
+
+def songs_to_play_next(spark: SparkSession, source: str, song_id: str | None = None) -> DataFrame:
+    """Songs to play after another, scored by how closely listeners connect them. Without
+    ``song_id``, the one with most plays (lowest id on a tie)."""
+    _start(spark)
+    staged = freeze(_songs(spark, source))
+    facts = freeze(M.keyed_fact_rows(_log(spark, source), staged).select("song_id", "user_id"))
+    return RC.songs_to_play_next(facts, M.catalog(staged), song_id)
+
+
+def listeners_over_days(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct listeners of each day, and of the week and 30 days up to it, from stored daily summaries."""
+    _start(spark)
+    path = f"{job_dir(spark, 'listeners_over_days', source)}/days"
+    DL.store_days(M.keyed_fact_rows(_log(spark, source), _songs(spark, source)), path)
+    return DL.trailing_listeners(spark.read.schema("users binary, day date").parquet(path))
+
+
 def user_level_history(spark: SparkSession, source: str) -> DataFrame:
     """Each user's subscription levels over time: one row for each unbroken period."""
     _start(spark)
@@ -265,6 +292,15 @@ def music_star_warehouse(spark: SparkSession, source: str) -> DataFrame:
     )["songplays"]
 
 
+def warehouse_song_plays(spark: SparkSession, source: str) -> DataFrame:
+    """Each song of the warehouse star with its number of plays and of listeners."""
+    _start(spark)
+    dest = job_dir(spark, "warehouse_song_plays", source)
+    database = _database("music_song_plays", dest)
+    MP.run_warehouse(spark, read_input(spark, source, "song_files"), _log(spark, source), dest, database)
+    return R.song_plays(spark.table(f"{database}.songs"), spark.table(f"{database}.songplays"))
+
+
 def music_star_lake(spark: SparkSession, source: str) -> DataFrame:
     """Build, write and check the lake star; return its songplays."""
     _start(spark)
@@ -402,6 +438,19 @@ def unknown_codes(spark: SparkSession, source: str) -> DataFrame:
     return T.unknown_codes(_arrivals(spark, source), _labels(spark, source))
 
 
+def visitors_present(spark: SparkSession, source: str, year: int = 2016) -> DataFrame:
+    """Visitors in the country on each day of a year."""
+    _start(spark)
+    return TD.visitors_present(T.immigration_info(_arrivals(spark, source)), year)
+
+
+def arrival_temperatures(spark: SparkSession, source: str) -> DataFrame:
+    """Arrivals by destination city and day, with the latest temperature for that time of year."""
+    _start(spark)
+    temperature = T.temperature_us(read_input(spark, source, "city_temps"))
+    return TD.arrival_temperatures(T.immigration_info(_arrivals(spark, source)), LB.port_codes(_labels(spark, source)), temperature)
+
+
 def country_code_search(spark: SparkSession, source: str, text: str = "") -> DataFrame:
     """Country codes whose label contains ``text`` (every code for '')."""
     _start(spark)
@@ -660,7 +709,7 @@ def plays_by_session(spark: SparkSession, source: str) -> DataFrame:
 
 def plays_by_user_session(spark: SparkSession, source: str) -> DataFrame:
     _start(spark)
-    return _lookup_table(spark, source, "plays_by_user_session", "plays_by_user_session")
+    return _lookup_table(spark, source, "plays_by_user_session", "plays_by_user_session").select(*LK.PLAYS_BY_USER_SESSION.columns)
 
 
 def users_by_song(spark: SparkSession, source: str) -> DataFrame:

@@ -26,6 +26,17 @@ def plays_by_hour(songplays: DataFrame) -> DataFrame:
     )
 
 
+def song_plays(songs: DataFrame, songplays: DataFrame) -> DataFrame:
+    """Every row of songs with its song id's plays and distinct listeners, 0 without any.
+
+    If both tables are stored in the same buckets of song ids, neither the counts nor the join shuffle.
+    """
+    by_user = songplays.where(F.col("song_id").isNotNull()).groupBy("song_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = by_user.groupBy("song_id").agg(F.sum("n").alias("plays"), F.count("user_id").alias("listeners"))
+    none = F.lit(0).cast("bigint")
+    return songs.join(counts, "song_id", "left").select("song_id", "title", "artist_id", F.coalesce("plays", none).alias("plays"), F.coalesce("listeners", none).alias("listeners"))
+
+
 def song_charts_weekly(songplays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every song played in a week, ranked by plays, then listeners, then song id.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starline.operators.merge import upsert_rows
-from starline.operators.sinks import TableSpec, create_tables, drop_tables, write_query_table
+from starline.operators.sinks import TableSpec, create_tables, look_up, write_query_table
 from starline.session import freeze
 
 PLAYS_BY_SESSION = TableSpec(
@@ -110,14 +110,13 @@ def build(records: DataFrame, table: str) -> DataFrame:
 
 
 def song_at_position(plays_by_session: DataFrame, session_id: int, item: int) -> DataFrame:
-    return plays_by_session.where(
-        (F.col("session_id") == session_id) & (F.col("item_in_session") == item)
-    ).select("artist_name", "song_title", "length")
+    session = look_up(plays_by_session, PLAYS_BY_SESSION, session_id=session_id)
+    return session.where(F.col("item_in_session") == item).select("artist_name", "song_title", "length")
 
 
 def session_playlist(plays_by_user_session: DataFrame, user_id: int, session_id: int) -> DataFrame:
     return (
-        plays_by_user_session.where((F.col("user_id") == user_id) & (F.col("session_id") == session_id))
+        look_up(plays_by_user_session, PLAYS_BY_USER_SESSION, user_id=user_id, session_id=session_id)
         .select("item_in_session", "artist_name", "song_title", "first_name", "last_name")
         .orderBy("item_in_session")
     )
@@ -125,7 +124,7 @@ def session_playlist(plays_by_user_session: DataFrame, user_id: int, session_id:
 
 def listeners_of_song(users_by_song: DataFrame, title: str) -> DataFrame:
     return (
-        users_by_song.where(F.col("song_title") == title)
+        look_up(users_by_song, USERS_BY_SONG, song_title=title)
         .select("user_id", "first_name", "last_name")
         .orderBy("user_id")
     )
@@ -145,7 +144,7 @@ def load_tables(spark: SparkSession, records: DataFrame, database: str, root: st
     counts = []
     for spec in specs:
         name = f"{database}.{spec.name}"
-        stored = spark.table(name)
+        stored = spark.table(name).select(*spec.columns)
         merged = freeze(load(stored, records, spec.name))
         write_query_table(merged, database, spec, f"{root}/{spec.name}")
         spark.catalog.refreshTable(name)
@@ -154,7 +153,3 @@ def load_tables(spark: SparkSession, records: DataFrame, database: str, root: st
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
-
-
-def drop_lookup_tables(spark: SparkSession, database: str) -> None:
-    drop_tables(spark, database, [s.name for s in LOOKUPS])

@@ -104,7 +104,8 @@ def run_keyed(spark: SparkSession, song_files: DataFrame, events: DataFrame, des
 
 def run_warehouse(spark: SparkSession, song_files: DataFrame, events: DataFrame, dest: str, database: str = "music_warehouse") -> dict[str, DataFrame]:
     """Warehouse star: staging tables replaced each run; songplays (left
-    join, may multiply plays) distributed by song; time read from songplays."""
+    join, may multiply plays) and songs distributed by song, so that a join of
+    the two by way of ``database`` moves no rows; time read from songplays."""
     staged = stage_songs(song_files, f"{dest}/staging_songs")
     write_overwrite(events, f"{dest}/staging_events")
     staged_events = spark.read.schema(events.schema).parquet(f"{dest}/staging_events")
@@ -124,8 +125,9 @@ def run_warehouse(spark: SparkSession, song_files: DataFrame, events: DataFrame,
         "time": M.time_from_fact(songplays),
     }
     specs = {s.name: s for s in M.STAR}
-    for name, df in built.items():
-        _write(df, specs[name], f"{dest}/{name}")
+    write_distributed(built["songs"].select(*M.SONGS.columns), database, "songs", f"{dest}/songs", dist_key=["song_id"])
+    for name in ("users", "artists", "time"):
+        _write(built[name], specs[name], f"{dest}/{name}")
     stored = {name: read_table(spark, f"{dest}/{name}", specs[name]) for name in built}
     stored["songplays"] = songplays
     Q.raise_on_failure(Q.check_not_empty(stored), "not_empty")
