@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 from contextlib import contextmanager
 from dataclasses import replace
+from threading import Event, Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,25 +174,43 @@ def normalize_hour(hour) -> str:
 
 
 @contextmanager
-def single_run(spark: SparkSession, folder: str, longest_hours: float = 6):
+def single_run(spark: SparkSession, folder: str, dead_after: float = 120):
     """Allow at most one active run: each puts a marker file into ``folder``
-    and goes on only if it is the first. The marker goes when the run ends,
-    also when it fails. That of a killed run counts for
-    ``longest_hours``; a run must not take longer."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_run-{uuid.uuid4().hex}.lock")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.createNewFile(path)
+    and goes on only if it is the first.
+
+    Beside the marker, a run writes a sign of life anew several times within
+    ``dead_after`` seconds, however long it takes. Both files go when it ends,
+    also when it fails. A killed run leaves them, and counts no more once its
+    last sign is that old."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    name = f"{folder}/_run-{uuid.uuid4().hex}"
+    marker, sign = hadoop.Path(f"{name}.lock"), hadoop.Path(f"{name}.alive")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ended = Event()
+
+    def show_life() -> None:
+        while not ended.wait(dead_after / 6):
+            fs.create(sign, True).close()
+
+    def dates(ending: str) -> dict[str, int]:
+        return {f.getPath().getName().removesuffix(ending): f.getModificationTime() for f in fs.globStatus(hadoop.Path(f"{folder}/_run-*{ending}"))}
+
+    fs.create(sign, True).close()
+    fs.createNewFile(marker)
+    living = Thread(target=show_life, daemon=True)
+    living.start()
     try:
-        own = fs.getFileStatus(path).getModificationTime()
-        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/_run-*.lock"))
-        marks = [(mark.getModificationTime(), mark.getPath().getName()) for mark in found]
-        first = min(mark for mark in marks if mark[0] > own - longest_hours * 3_600_000)
-        if first[1] != path.getName():
-            raise RuntimeError(f"another run holds {folder}/{first[1]}")
+        signs, started = dates(".alive"), dates(".lock")
+        own = marker.getName().removesuffix(".lock")
+        first = min((start, run) for run, start in started.items() if max(start, signs.get(run, 0)) > started[own] - dead_after * 1000)
+        if first[1] != own:
+            raise RuntimeError(f"another run holds {folder}/{first[1]}.lock")
         yield
     finally:
-        fs.delete(path, False)
+        ended.set()
+        living.join()
+        fs.delete(marker, False)
+        fs.delete(sign, False)
 
 
 def run_hourly(spark: SparkSession, song_files: DataFrame, events: DataFrame, hour, dest: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +28,22 @@ def test_a_rerun_without_rows_empties_its_period_only(spark, scratch_dir):
     assert [r.n for r in spark.read.parquet(f"{scratch_dir}/y").collect()] == [2]
 
 
-def test_one_run_at_a_time_and_stale_markers_expire(spark, scratch_dir):
+def test_a_killed_run_blocks_only_for_a_while_and_a_long_one_all_along(spark, scratch_dir):
+    with single_run(spark, scratch_dir):
+        files = [file for file in os.listdir(scratch_dir) if file.startswith("_run-")]
+    for file in files:  # what a killed run leaves
+        open(f"{scratch_dir}/{file}", "w").close()
+    assert len(files) == 2
+    with pytest.raises(RuntimeError, match="another run"), single_run(spark, scratch_dir):
+        pass
+    time.sleep(3)
+    with single_run(spark, scratch_dir, dead_after=2):
+        time.sleep(5)
+        with pytest.raises(RuntimeError, match="another run"), single_run(spark, scratch_dir, dead_after=2):
+            pass
+
+
+def test_one_run_at_a_time(spark, scratch_dir):
     with single_run(spark, scratch_dir):
         with pytest.raises(RuntimeError, match="another run"), single_run(spark, scratch_dir):
             pass
@@ -58,11 +75,11 @@ def test_long_csv_fields(spark):
     assert event_records(spark.createDataFrame([("p", body)], "path string, body string")).select(F.length("artist")).first()[0] == 140_000
 
 
-def event(ts, level):
+def event(ts, level, **other):
     known = {"artist": "A", "auth": "Logged In", "firstName": "F", "lastName": "L", "gender": "F", "itemInSession": 1, "length": 1.5, "level": level}
     known |= {"location": "X", "method": "PUT", "page": "NextSong", "registration": 1.0, "sessionId": 5, "song": "S", "status": 200, "ts": ts, "userAgent": "U", "userId": "7"}
     assert set(known) == set(LOG_COLUMNS)
-    return json.dumps(known)
+    return json.dumps(known | other)
 
 
 def test_stream_survives_bad_batches_and_late_events(spark, scratch_dir):
@@ -79,3 +96,27 @@ def test_stream_survives_bad_batches_and_late_events(spark, scratch_dir):
     land(2, event(1_543_600_000_000, "free"), event(1_543_700_000_000, "paid"))
     assert music_stream.songplays(spark, scratch_dir).count() == 2
     assert [r.asDict() for r in music_stream.users(spark, scratch_dir).collect()] == [dict(zip(USERS.columns, [7, "F", "L", "F", "paid"], strict=True))]
+
+
+def test_landing_order_makes_no_difference(spark, scratch_dir):
+    """Ties go to the copy of an event with the smallest path, though it may land last; sessions equal a batch run."""
+    tied = event(5000, "paid", length=10.5), event(5000, "free", length=None)
+    files = {
+        "b1": [tied[0], event(9000, "free", userId="8", page="Home")],
+        "b2": [tied[1], event(7000, "paid", sessionId=6)],
+        "a9": [tied[1], event(1000, "free", firstName="G", userId="8"), event(3000, "free", firstName="H", length=2.0)],
+        "c1": [tied[0], tied[0], event(7000, "free", sessionId=6), "broken", event(1, "x", userId="none")],
+    }
+    expected_users = {7: ("H", "free"), 8: ("G", "free")}  # of the plays tied for the last place, c1 has the largest path
+    expected_sessions = {(5, 7): (3000, 5000, 3, 12.5), (5, 8): (1000, 1000, 1, 1.5), (6, 7): (7000, 7000, 2, 3.0)}
+    for number, order in enumerate((["b1", "b2", "a9", "c1"], ["c1", "a9", "b2", "b1"])):
+        dest = f"{scratch_dir}/{number}"
+        for batch, name in enumerate(order):
+            rows = [(name, dt.datetime(2018, 12, 1), "\n".join(files[name]))]
+            for _ in range(1 + (batch == 2)):  # one batch is run again after a stop
+                loader = music_stream.MusicStreamLoad(spark, dest, None)
+                loader.process(spark.createDataFrame(rows, "path string, landed_at timestamp_ntz, body string"), batch)
+        assert {r.user_id: (r.first_name, r.level) for r in music_stream.users(spark, dest).collect()} == expected_users
+        epoch = dt.datetime(1970, 1, 1)
+        found = {(r.session_id, r.user_id): ((r.started_at - epoch) // dt.timedelta(milliseconds=1), (r.ended_at - epoch) // dt.timedelta(milliseconds=1), r.plays, r.seconds) for r in music_stream.sessions(spark, dest).collect()}
+        assert found == expected_sessions
