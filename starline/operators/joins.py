@@ -81,11 +81,3 @@ def match_rounded_duration(plays: DataFrame, songs: DataFrame) -> DataFrame:
         & (F.round(plays["length"], 0) == s["_s_secs"])
     )
     return _finish(plays.join(s, cond, "left"), ["secs"])
-
-
-def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str]]) -> DataFrame:
-    """Inner-join a fact to dimensions, each on its key column."""
-    out = fact
-    for dim, key in dims:
-        out = out.join(dim, key, "inner")
-    return out

@@ -10,6 +10,7 @@ described in each docstring.
 
 from __future__ import annotations
 
+from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,9 @@ from starline.session import freeze, job_dir, path_exists, use_utc
 from starline.sources import event_csv as EC
 from starline.sources import labels as LB
 from starline.sources import logs as L
+from starline.sources import schemas as SC
 from starline.sources import songs as S
+from starline.sources.files import query_views
 
 
 def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -384,6 +387,28 @@ def primary_key_check(spark: SparkSession, source: str) -> DataFrame:
     return Q.check_primary_key([(name, star[name], cols) for name, cols in keys.items()])
 
 
+def star_sql_report(spark: SparkSession, source: str, sql: str = R.PLAYS_WITH_SUBTOTALS) -> DataFrame:
+    """The result of any query over the keyed star's tables, which it knows as songplays, users,
+    songs, artists and time; by default, plays by level, gender and weekday with subtotals."""
+    _start(spark)
+    star = _run_keyed(spark, source)
+    return query_views(spark, sql, **{spec.name: star[spec.name] for spec in M.STAR})
+
+
+def inferred_schemas(spark: SparkSession, source: str) -> DataFrame:
+    """Columns and types found in each delivered source, to notice a changed delivery before it is loaded."""
+    _start(spark)
+    songs = read_input(spark, source, "song_files").where(F.col("path").rlike(r"^song_data(/[^/]*){3}/[^/]*\.json$"))
+    found = {
+        "song_files": SC.json_columns(songs.select(F.explode(F.split("body", r"\r?\n")).alias("raw"))),
+        "log_drops": SC.json_columns(read_input(spark, source, "log_drops")),
+        "event_csv": SC.csv_columns(read_input(spark, source, "event_csv")),
+        "city_demo": SC.delimited_columns(read_input(spark, source, "city_demo")),
+    }
+    rows = [columns.select(F.lit(name).alias("source"), "column_name", "type", "filled") for name, columns in found.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def sql_checks(spark: SparkSession, source: str, checks=None) -> DataFrame:
     """Configured SQL checks over the stored keyed star, each comparing the
     first cell of a query with an expected value; raises if one fails. The

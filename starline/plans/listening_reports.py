@@ -16,6 +16,13 @@ from starline.operators.sequence import with_sequence_id
 from starline.plans import music as M
 
 HOUR_MS = 3_600_000
+#: Over the music star's tables by name: plays in all, by level, by level and gender, and by these and weekday.
+PLAYS_WITH_SUBTOTALS = """
+SELECT element_at(array('all', 'level', 'gender', 'weekday'), 4 - bit_count(grouping_id())) AS grain,
+       p.level, u.gender, t.weekday, count(*) AS plays, count(DISTINCT p.user_id) AS listeners
+FROM songplays p LEFT JOIN users u ON p.user_id = u.user_id LEFT JOIN time t ON p.start_time = t.start_time
+GROUP BY GROUPING SETS ((), (p.level), (p.level, u.gender), (p.level, u.gender, t.weekday))
+"""
 
 
 def plays_by_hour(songplays: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ A session that has none gets a folder under the output root.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,7 +86,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def scratch_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"
