@@ -50,6 +50,6 @@ def without_shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     joined = docs.join(drops, F.col(f"`{id_column}`") == F.col("__id"), "left")
     return joined.select(
         *(F.when(F.col("__drop").isNull(), text).otherwise(rest).alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns),
-        F.coalesce(F.size(F.split(text, "\n")), F.lit(1)).cast("long").alias("n_lines"),
+        F.when(text.isNull(), 1).otherwise(F.size(F.split(text, "\n"))).cast("long").alias("n_lines"),
         F.when(F.col("__drop").isNull(), 0).otherwise(F.size("__drop")).cast("long").alias("n_dropped"),
     )
