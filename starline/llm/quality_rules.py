@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 from starline.session import freeze
 
 BLANKS = " \t\n\x0b\x0c\r"
-#: Documents that a group needs for limits of its own; smaller groups share those of their language.
-LEAST_GROUP = 200
-#: A document is out if a measure lies so many spreads from its group's median.
-SPREADS = 6.0
-#: For each measure: its formula, the least spread to count with, and whether low values are out too.
+#: At so many documents a group's own quantiles count as much as those of its language.
+HALF_KNOWN = 50
+#: Values that a sketch keeps at its finest; ranks are then right to about 0.3 percent.
+SKETCH_SIZE = 1000
+#: For each measure: its formula, the upper quantile and the room above it, and the same below if low values are out too.
 MEASURES = {
-    "word_length": ("word_chars / n_words", 0.25, True),
-    "symbol_share": ("n_symbols / n_words", 0.03, False),
-    "repeated_lines": ("n_dup_lines / n_lines", 0.12, False),
-    "repeated_words": ("n_repeat_words / n_words", 0.08, False),
+    "word_length": ("word_chars / n_words", (0.9, 1.0), (0.1, 0.8)),
+    "symbol_share": ("n_symbols / n_words", (0.8, 0.15), None),
+    "repeated_lines": ("n_dup_lines / n_lines", (0.98, 0.35), None),
+    "repeated_words": ("n_repeat_words / n_words", (0.98, 0.35), None),
 }
 
 
@@ -115,29 +115,35 @@ def limits(docs: DataFrame) -> DataFrame:
     """The least and greatest value that each measure may take: one row per lang and source.
 
     ``docs`` has the columns of ``judged`` up to base_failed. Documents that fail the base
-    rules have no say. A group's sketches merge into those of its language and of all
-    documents, which serve groups and languages that are too small.
+    rules have no say. A limit is a quantile of the group and some room beyond it. The fewer
+    documents a group has, the more the quantile leans on that of its language, and this one
+    on that of all documents; their sketches are those of the groups, merged.
     """
     sketches = docs.groupBy("lang", "source").agg(
         F.count_if(~F.col("base_failed")).alias("n"),
-        *(F.kll_sketch_agg_double(F.when(~F.col("base_failed"), F.expr(formula).cast("double"))).alias(m) for m, (formula, _, _) in MEASURES.items()),
+        *(F.kll_sketch_agg_double(F.when(~F.col("base_failed"), F.expr(formula).cast("double")), F.lit(SKETCH_SIZE)).alias(m) for m, (formula, _, _) in MEASURES.items()),
     )
 
     def merged(*keys: str) -> DataFrame:
-        return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES))
+        return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(m, F.lit(SKETCH_SIZE)).alias(m) for m in MEASURES))
 
     wide = merged("lang").select(F.col("lang").alias("wide_lang"), F.struct("n", *MEASURES).alias("wide"))
     everything = merged().select(F.struct("n", *MEASURES).alias("everything"))
-    own = sketches.select("lang", "source", F.struct("n", *MEASURES).alias("own"))
-    joined = own.join(wide, F.col("lang").eqNullSafe(F.col("wide_lang")), "left").join(F.broadcast(everything))
-    chosen = F.when(F.col("own.n") >= LEAST_GROUP, F.col("own")).when(F.col("wide.n") >= LEAST_GROUP, F.col("wide")).otherwise(F.col("everything"))
-    out = joined.select("lang", "source", chosen.alias("chosen")).filter("chosen.n > 0")
+    own = sketches.where("n > 0").select("lang", "source", F.struct("n", *MEASURES).alias("own"))
+    joined = own.join(wide, F.col("lang").eqNullSafe(F.col("wide_lang"))).join(F.broadcast(everything))
+
+    def quantile(measure: str, q: float) -> Column:
+        value = F.kll_sketch_get_quantile_double(f"everything.{measure}", F.lit(q))
+        for group in ("wide", "own"):
+            share = F.col(f"{group}.n") / (F.col(f"{group}.n") + HALF_KNOWN)
+            value = share * F.kll_sketch_get_quantile_double(f"{group}.{measure}", F.lit(q)) + (1 - share) * value
+        return value
+
     columns = []
-    for measure, (_, least, both) in MEASURES.items():
-        low, middle, high = (F.kll_sketch_get_quantile_double(f"chosen.{measure}", F.lit(q)) for q in (0.25, 0.5, 0.75))
-        reach = SPREADS * F.greatest((high - low) / 1.349, F.lit(least))
-        columns += [(middle - reach if both else F.lit(0.0)).alias(f"{measure}_from"), (middle + reach).alias(f"{measure}_to")]
-    return out.select("lang", "source", *columns)
+    for measure, (_, (high, above), low) in MEASURES.items():
+        least = quantile(measure, low[0]) - low[1] if low else F.lit(0.0)
+        columns += [least.alias(f"{measure}_from"), (quantile(measure, high) + above).alias(f"{measure}_to")]
+    return joined.select("lang", "source", *columns)
 
 
 def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -164,6 +164,15 @@ def test_shared_lines_stay_in_one_document(docs, empty, texts):
     assert line_dedup.without_shared_lines(empty).count() == 0
 
 
+def test_null_texts_have_one_line_in_either_mode(spark, docs, texts):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    for mode in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", mode)
+        rows = line_dedup.without_shared_lines(docs).where("text is null").collect()
+        assert {(r.n_lines, r.n_dropped) for r in rows} == {(1, 0)}
+    spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_quality_measures_and_verdicts(docs, empty, texts):
     found = {r.id: r for r in quality_rules.judged(docs).collect()}
     assert len(found) == len(texts)
@@ -204,6 +213,21 @@ def test_quality_limits_follow_language_and_source(spark):
     assert quality_rules.accepted(spark.createDataFrame(rows, SCHEMA)).count() == 901
 
 
+def test_a_source_that_repeats_lines_has_its_own_limit(spark):
+    """Forms say most lines twice or more; the same text is out elsewhere. A few documents follow their language."""
+    rng = np.random.default_rng(4)
+
+    def text(copies):
+        lines = [made_up(rng, 12) for _ in range(8)]
+        return "\n".join(lines + [line for line in lines for _ in range(copies)][: 8 * copies])
+
+    rows = [(i, text(0), "en", "news", "") for i in range(300)] + [(i + 300, "\n".join([made_up(rng, 60), *["- x"] * 3]), "en", "forms", "") for i in range(300)]
+    rows += [(i, "\n".join([made_up(rng, 60), *["- x"] * 3]), "en", source, "") for i, source in ((1000, "forms"), (1001, "news"), (1002, "new source"))]
+    verdicts = {r.id: r.kept for r in quality_rules.judged(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [verdicts.pop(i) for i in (1000, 1001, 1002)] == [True, False, True]
+    assert all(verdicts.values())
+
+
 def test_shards_fit_and_only_large_ones_split(docs, empty, texts):
     sizes = {i: len((text or "").encode()) for i, text in texts}
     found = sharding.assign_shards(docs, max_bytes=3000).collect()
