@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starline.llm import bpe, classifier, language_id, line_dedup, merkle, neighbours, packing, phrases, quality_rules, sharding, simhash, substring_dedup, url_filter
-from starline.session import freeze
+from starline.session import freeze, output_root
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -52,6 +53,7 @@ def line_dedup_digests(spark: SparkSession, source: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     """Every piece of every document as a training sequence of a power-of-two length."""
     pieces = packing.pack(_table(spark, source, "documents"), _tokenizer_file("byte_bpe_50k.json"), end_id=1)
+    pieces = packing.by_length(pieces, f"{output_root(spark)}/packed_sequences/{uuid.uuid4().hex}")
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", checksum, "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"))
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starline.llm.batches import slices
 from starline.llm.bpe import WHITE, byte_symbols
+from starline.operators.sinks import write_partitioned
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a task keeps.
@@ -115,6 +116,10 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int = 2048,
     return packed.withColumn("sequence_id", F.monotonically_increasing_id())
 
 
-def write_by_length(pieces: DataFrame, path: str) -> None:
-    """Write pieces as Parquet, one folder for each length, to draw batches of equal lengths from."""
-    pieces.write.partitionBy("length").parquet(path)
+def by_length(pieces: DataFrame, path: str) -> DataFrame:
+    """Store pieces in one bucket for each length, a folder below ``path``, and return them as stored.
+
+    Batches of equal lengths are read from one bucket; a large one has several files.
+    """
+    write_partitioned(pieces, path, ["length"])
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(path).select(*pieces.columns)

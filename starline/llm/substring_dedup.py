@@ -128,7 +128,7 @@ class _Passages:
         return pa.table({"chunk": chunks, "bucket": pa.array([key[0].as_py()] * len(parts), pa.int64()), "found": pa.array(parts, pa.binary())})
 
     def extend(self, key: tuple, docs: pa.Table, found: pa.Table) -> pa.Table:
-        """Every whole passage around a hit, once a chunk, with the least id that has it there."""
+        """Every whole passage around a hit, once a chunk, with the least and greatest id that have it there."""
         chunk = Chunk(docs, *self.columns)
         codes, rows = _gathered(found["found"], np.uint32)
         hits = np.sort(codes.astype(np.int64) | found["bucket"].to_numpy()[rows] << ANCHOR_BITS) if len(codes) else codes.astype(np.int64)
@@ -140,34 +140,34 @@ class _Passages:
         near = before[first + self.length - self.block + 1] > before[first]
         passages, ids = passages[near], chunk.ids[rows[near]]
         order = np.lexsort((ids, passages))
-        order = order[_groups(passages[order])]
-        passages, ids = passages[order], ids[order]
+        starts = _groups(passages[order])
+        last = np.append(starts[1:], len(order))[: len(starts)] - 1
+        passages, tops, ids = passages[order[starts]], ids[order[last]], ids[order[starts]]
         buckets = (passages % np.uint64(self.buckets)).astype(np.int64)
         order = np.lexsort((ids, buckets))  # runs of one id take little room in a compressed shuffle
-        return _dealt(key[0].as_py(), buckets[order], passages=passages[order], ids=ids[order])
+        return _dealt(key[0].as_py(), buckets[order], passages=passages[order], ids=ids[order], tops=tops[order])
 
     def later(self, key: tuple, sent: pa.Table) -> pa.Table:
-        """For each chunk the passages that a document of smaller id has elsewhere."""
+        """For each chunk the passages that a document of it has after one of smaller id, with the least id of all."""
         passages, rows = _gathered(sent["passages"], np.uint64)
         ids, _ = _gathered(sent["ids"], np.int64)
+        tops, _ = _gathered(sent["tops"], np.int64)
         order = np.argsort(passages)
         starts = _groups(passages[order])
-        if len(starts):
-            least = np.repeat(np.minimum.reduceat(ids[order], starts), np.diff([*starts, len(order)]))
-            order = order[ids[order] > least]
-        return self._replies(key, sent, passages[order], rows[order])
+        least = np.repeat(np.minimum.reduceat(ids[order], starts), np.diff([*starts, len(order)])) if len(starts) else ids
+        behind = tops[order] > least
+        order = order[behind]
+        return self._replies(key, sent, np.column_stack([passages[order], least[behind].view(np.uint64)]), rows[order])
 
     def remove(self, key: tuple, docs: pa.Table, found: pa.Table) -> pa.Table:
         """The documents without the words of repeated passages."""
         chunk = Chunk(docs, *self.columns)
-        elsewhere, _ = _gathered(found["found"], np.uint64)
+        repeated, least = _gathered(found["found"], np.uint64)[0].reshape(-1, 2).T
+        order = np.argsort(repeated)
+        repeated, least = repeated[order], least[order].view(np.int64)
         first, passages, rows = chunk.windows(self.length, PASSAGE_BASE)
-        gone = _member(passages, np.sort(elsewhere))
-        if len(passages):
-            order = np.argsort(passages)
-            starts = _groups(passages[order])
-            ids = chunk.ids[rows[order]]
-            gone[order] |= ids > np.repeat(np.minimum.reduceat(ids, starts), np.diff([*starts, len(order)]))
+        gone = np.flatnonzero(_member(passages, repeated))
+        gone = gone[chunk.ids[rows[gone]] > least[np.searchsorted(repeated, passages[gone])]]
         removed = _cover(len(chunk.words), first[gone], self.length)
         out, word, row = [], 0, 0
         for part in chunk.batches:
@@ -225,7 +225,7 @@ def without_repeats(docs: DataFrame, passage_words: int = 50, id_column: str = "
     by_chunk = dealt.groupBy("__chunk")
     probes = by_chunk.applyInArrow(lambda key, t: steps.probe(key, t), "bucket long, chunk long, codes binary")
     hits = probes.groupBy("bucket").applyInArrow(lambda key, t: steps.hits(key, t), "chunk long, bucket long, found binary")
-    passages = by_chunk.cogroup(hits.groupBy("chunk")).applyInArrow(lambda key, a, b: steps.extend(key, a, b), "bucket long, chunk long, passages binary, ids binary")
+    passages = by_chunk.cogroup(hits.groupBy("chunk")).applyInArrow(lambda key, a, b: steps.extend(key, a, b), "bucket long, chunk long, passages binary, ids binary, tops binary")
     later = passages.groupBy("bucket").applyInArrow(lambda key, t: steps.later(key, t), "chunk long, bucket long, found binary")
     schema = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
     return by_chunk.cogroup(later.groupBy("chunk")).applyInArrow(lambda key, a, b: steps.remove(key, a, b), schema)

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 import xxhash
@@ -63,7 +64,7 @@ def test_bpe_equals_the_library_and_decodes(docs, empty, texts):
     assert bpe.encode(empty, path).count() == 0
 
 
-def test_packing_cuts_whole_documents_into_powers_of_two(docs, empty, texts):
+def test_packing_cuts_whole_documents_into_powers_of_two(docs, empty, texts, scratch_dir):
     path = tokenizer_file("byte_bpe_50k.json")
     library = tokenizers.Tokenizer.from_file(path)
     pieces = packing.pack(docs, path, end_id=1, longest=64).collect()
@@ -78,6 +79,14 @@ def test_packing_cuts_whole_documents_into_powers_of_two(docs, empty, texts):
         assert np.frombuffer(ids, "<u4").tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 1]
         assert {p.doc_tokens for p in of[i]} == {len(ids) // 4}
     assert packing.pack(empty, path, end_id=1).count() == 0
+    stored = packing.by_length(packing.pack(docs, path, end_id=1, longest=64), f"{scratch_dir}/pieces")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, pieces))
+    buckets = collections.defaultdict(set)
+    for row in stored.select("length", F.octet_length("token_ids").alias("bytes"), F.element_at(F.split("_metadata.file_path", "/"), -2).alias("bucket")).collect():
+        assert row.bytes == 4 * row.length
+        buckets[row.bucket].add(row.length)
+    assert buckets == {f"length={1 << k}": {1 << k} for k in range(7)}
+    assert packing.by_length(packing.pack(empty, path, end_id=1), f"{scratch_dir}/none").count() == 0
     assert packing.piece_lengths(2048 * 2 + 5, 2048) == [2048, 2048, 4, 1]
 
 
@@ -98,6 +107,18 @@ def test_passages_go_from_later_documents(docs, empty, texts):
     assert substring_dedup.without_repeats(empty).count() == 0
 
 
+def test_passages_are_found_by_anchors_alone():
+    """Also within one chunk: without hits of reference blocks, nothing is removed."""
+    rng = np.random.default_rng(6)
+    passage = made_up(rng, 60)
+    docs = pa.table({"doc_id": [2, 1, 3], "text": [f"a {passage}", f"{passage} b c", made_up(rng, 90)]})
+    steps, key = substring_dedup._Passages(50, 1, "doc_id", "text"), (pa.scalar(0),)
+    hits = steps.hits(key, steps.probe(key, docs))
+    for found, removed in ((hits, [60, 0, 0]), (hits.slice(0, 0), [0, 0, 0])):
+        later = steps.later(key, steps.extend(key, docs, found))
+        assert steps.remove(key, docs, later)["n_removed"].to_pylist() == removed
+
+
 def plain_fingerprint(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
