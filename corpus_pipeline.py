@@ -69,9 +69,10 @@ def passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into sequences of power-of-two lengths."""
+    """Cut the documents' tokens into sequences of power-of-two lengths, in a bucket for each length."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack(docs, tokenizer, end_id=1).withColumnRenamed("id", "doc_id")
+    pieces = packing.by_length(packing.pack(docs, tokenizer, end_id=1), f"{output_root(spark)}/corpus_pipeline/{uuid.uuid4().hex}-lengths")
+    return pieces.withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
