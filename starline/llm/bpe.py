@@ -37,6 +37,8 @@ _NONE = np.iinfo(np.int64).max
 #: Words whose encodings a task keeps, and array cells in one batch of trees.
 CACHED_WORDS = 500_000
 TREE_CELLS = 1 << 20
+#: Words from this length on are merged one by one, as few trees make a poor batch.
+LONG_WORD = 1 << 10
 
 
 def byte_symbols() -> list[str]:
@@ -54,6 +56,7 @@ class PairMerger:
         self.order = np.argsort(codes)
         self.codes = codes[self.order]
         self.merged = np.array(list(merged), np.int64)
+        self.rank_of = dict(zip(codes.tolist(), range(len(codes)), strict=True))
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair; the largest number if it never merges or a side is missing (-1)."""
@@ -78,7 +81,7 @@ class PairMerger:
                 tokens[np.arange(width) < sizes[part, None]] = symbols[np.frombuffer(b"".join([words[i] for i in places]), np.uint8)]
                 ends = np.fromiter((words[i][-1] for i in places), np.int64, len(places))
                 tokens[np.arange(len(part)), sizes[part] - 1] = finals[ends]
-                merged = self._merge(tokens)
+                merged = self._merge(tokens) if width < LONG_WORD else np.array([self._merge_long(word) for word in tokens])
                 kept = merged >= 0
                 ids = merged[kept].astype("<u4").tobytes()
                 start = 0
@@ -87,6 +90,44 @@ class PairMerger:
                     start = end
         return out
 
+    def _merge_long(self, word: np.ndarray) -> list[int]:
+        """What ``_merge`` makes of one row, by a tree of plain numbers whose updates end where nothing changes."""
+        width = len(word)
+        shift, mask = width.bit_length() - 1, width - 1
+        ranks = self._ranks(word[:-1], word[1:])
+        leaves = np.append(np.where(ranks == _NONE, _NONE, ranks * width + np.arange(width - 1)), _NONE)
+        levels = [leaves]
+        while len(levels[-1]) > 1:
+            levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+        tree = [int(_NONE), *np.concatenate(levels[::-1]).tolist()]
+        tokens, merged, rank_of, none = word.tolist(), self.merged.tolist(), self.rank_of.get, int(_NONE)
+        after, before = list(range(1, width + 1)), list(range(-1, width - 1))
+
+        def put(leaf: int, value: int) -> None:
+            node = leaf + width
+            tree[node] = value
+            while node > 1:
+                lower = min(tree[node], tree[node ^ 1])
+                node >>= 1
+                if tree[node] == lower:
+                    return
+                tree[node] = lower
+
+        while tree[1] != none:
+            left = tree[1] & mask
+            right = after[left]
+            tokens[left] = merged[tree[1] >> shift]
+            tokens[right] = -1
+            beyond = after[left] = after[right]
+            if beyond < width:
+                before[beyond] = left
+            put(right, none)
+            for leaf, follower in ((left, beyond), (before[left], left)):
+                if leaf >= 0:
+                    rank = rank_of(tokens[leaf] << 32 | tokens[follower]) if follower < width and tokens[follower] >= 0 else None
+                    put(leaf, none if rank is None else rank << shift | leaf)
+        return tokens
+
     def _merge(self, tokens: np.ndarray) -> np.ndarray:
         n, width = tokens.shape
         place = np.arange(width)

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -64,6 +65,19 @@ def test_bpe_equals_the_library_and_decodes(docs, empty, texts):
     assert bpe.encode(empty, path).count() == 0
 
 
+def test_long_words_equal_the_library():
+    """Words without white space, up to a million letters, in seconds."""
+    path = tokenizer_file("word_bpe_49k.json")
+    library, own = tokenizers.Tokenizer.from_file(path), bpe.Tokenizer(path)
+    rng = np.random.default_rng(1)
+    words = ["".join(rng.choice(list("abcdefghijklmnoprstuvwé"), n)) for n in (511, 512, 513, 1025, 5000, 1_000_000)] + ["a" * 3000, "ab" * 2500, "the" * 1000]
+    start = time.monotonic()
+    found = own.encode(words)
+    assert time.monotonic() - start < 60
+    for word, ids in zip(words, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+
+
 def test_packing_cuts_whole_documents_into_powers_of_two(docs, empty, texts, scratch_dir):
     path = tokenizer_file("byte_bpe_50k.json")
     library = tokenizers.Tokenizer.from_file(path)
