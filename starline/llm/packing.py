@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from starline.llm.batches import slices
 from starline.llm.bpe import WHITE, byte_symbols
-from starline.operators.sinks import write_partitioned
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a task keeps.
@@ -121,5 +120,6 @@ def by_length(pieces: DataFrame, path: str) -> DataFrame:
 
     Batches of equal lengths are read from one bucket; a large one has several files.
     """
-    write_partitioned(pieces, path, ["length"])
+    # Half of each id's bytes are zero in most vocabularies, of which this codec makes the most.
+    pieces.hint("rebalance", "length").write.option("compression", "zstd").partitionBy("length").parquet(path)
     return pieces.sparkSession.read.schema(pieces.schema).parquet(path).select(*pieces.columns)
