@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from starline.llm import neighbours, url_filter
@@ -83,3 +84,18 @@ def test_hashing_finds_neighbours_far_beyond_the_sample(spark, monkeypatch):
             scores[query] = -np.inf
             recall.append(len(ids & set(np.argsort(-scores)[:k].tolist())) / k)
         assert np.mean(recall) >= 0.95 and min(recall) >= least, (k, np.mean(recall), min(recall))
+
+
+def test_hashing_leaves_vectors_out(spark):
+    """Even where vectors point anywhere, queries take fewer inner products than there are vectors."""
+    vectors = np.random.default_rng(8).standard_normal((50_000, 48)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(50_000), "embedding": list(vectors)}))
+    found = neighbours.nearest(table, F.col("vec_id") % 250 == 0).toPandas()
+    recall = []
+    for query, ids in found.groupby("query_id")["id"]:
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        recall.append(len(set(ids) & set(np.argsort(-scores)[:20].tolist())) / 20)
+    assert len(recall) == 200 and np.mean(recall) >= 0.9
+    assert found.drop_duplicates("query_id")["compared"].mean() < 50_000
