@@ -137,7 +137,7 @@ def replace_period(df: DataFrame, path: str, period: dict[str, object]) -> None:
     cannot tell from a period that isn't meant.
     """
     kinds = {field.name: float if field.dataType.typeName() in ("double", "float") else str for field in df.schema.fields}
-    folder = "/".join(f"{column}={kinds[column](value)}" for column, value in period.items())
+    folder = "/".join(f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else kinds[column](value)}" for column, value in period.items())
     df.drop(*period).hint("rebalance").write.mode("overwrite").parquet(f"{path}/{folder}")
 
 

@@ -28,6 +28,7 @@ from starline.plans import recommendations as RC
 from starline.plans import travel as T
 from starline.plans import travel_days as TD
 from starline.plans import travel_pipeline as TP
+from starline.plans import user_erasure as UE
 from starline.session import freeze, job_dir, path_exists, use_utc
 from starline.sources import event_csv as EC
 from starline.sources import labels as LB
@@ -311,6 +312,17 @@ def music_star_lake(spark: SparkSession, source: str) -> DataFrame:
     return MP.run_lake(spark, read_input(spark, source, "song_files"), _log(spark, source), dest)["songplays"]
 
 
+def user_erasure(spark: SparkSession, source: str, user_ids=None) -> DataFrame:
+    """Store the lake's plays and users and the staged log, erase users from them, and count
+    the rows that went and stayed. Without ``user_ids``, everyone who confirmed a cancellation is erased."""
+    _start(spark)
+    log = read_input(spark, source, "listen_log")
+    dest = job_dir(spark, "user_erasure", source)
+    UE.store_listener_tables(spark, read_input(spark, source, "song_files"), log, dest)
+    users = UE.cancelled_users(log) if user_ids is None else spark.createDataFrame([(user,) for user in user_ids], "user_id bigint")
+    return UE.erase_users(spark, dest, users)
+
+
 def music_star_hourly(spark: SparkSession, source: str, hour=None) -> DataFrame:
     """One scheduled hourly run. Without ``hour``, the earliest hour present
     in the log is loaded."""
