@@ -92,3 +92,13 @@ def test_countries_by_part_of_their_name(spark):
     assert rows(T.country_code_search(countries, "NOR")) == [(1, "NORWAY")]
     assert rows(T.country_code_search(countries, "%")) == [(3, "A%B")]
     assert len(rows(T.country_code_search(countries, ""))) == 3
+
+
+def test_only_dated_arrivals_land(spark):
+    """Records need an id, a year, an arrival date and a whole month from 1 to 12; the others are set aside."""
+    good = {"cicid": 1.0, "i94yr": 2016.0, "i94mon": 12.0, "arrdate": 20500.0}
+    changes = [{}, {"i94mon": 1.0}, {"i94mon": 0.0}, {"i94mon": 13.0}, {"i94mon": 1.5}, {"i94mon": None}, {"cicid": float("nan")}, {"i94yr": None}, {"arrdate": float("nan")}]
+    empty = dict.fromkeys(T.ARRIVALS.columns)
+    arrivals = spark.createDataFrame([tuple((empty | good | change).values()) for change in changes], T.ARRIVALS.struct)
+    assert rows(T.landed_rows(arrivals).select("cicid", "year", "month")) == [(1.0, 2016, 1), (1.0, 2016, 12)]
+    assert T.quarantined_rows(arrivals).count() == 7
