@@ -15,14 +15,16 @@ GOES_ON = 0.85
 def match_suggestions(unmatched: DataFrame, catalog: DataFrame, least: float = 0.5) -> DataFrame:
     """Catalog songs whose title and artist each resemble those of a played song that has no match.
 
-    ``unmatched`` has song, artist and plays. Titles and artists are compared once each,
-    however many songs share them; ``likeness`` is the smaller of the two.
+    ``unmatched`` has song, artist and plays. Artists are compared first, once each however many
+    songs they have, and then titles, only with those of artists found alike; ``likeness`` is the
+    smaller of the two.
     """
     played = unmatched.select("song", "artist", "plays", plain(F.col("song")).alias("_title"), plain(F.col("artist")).alias("_name"))
     songs = catalog.select("song_id", "title", F.col("name").alias("artist_name"), plain(F.col("title")).alias("_like_title"), plain(F.col("name")).alias("_like_name"))
-    titles = similar_texts(played.select("_title"), songs.select("_like_title"), least).toDF("_title", "_like_title", "_by_title")
-    names = similar_texts(played.select("_name"), songs.select("_like_name"), least).toDF("_name", "_like_name", "_by_name")
-    found = played.join(titles, "_title").join(names, "_name").join(songs, ["_like_title", "_like_name"])
+    names = freeze(similar_texts(played.select("_name"), songs.select("_like_name"), least).toDF("_name", "_like_name", "_by_name"))
+    played = played.join(names, "_name")
+    titles = similar_texts(played.select("_like_name", "_title"), songs.select("_like_name", "_like_title"), least, within=["_like_name"]).toDF("_like_name", "_title", "_like_title", "_by_title")
+    found = played.join(titles, ["_like_name", "_title"]).join(songs, ["_like_name", "_like_title"])
     return found.select("song", "artist", "plays", "song_id", "title", "artist_name", F.least("_by_title", "_by_name").alias("likeness"))
 
 

@@ -35,6 +35,15 @@ def test_similar_texts_are_all_found(spark, least):
     assert {(r.left, r.right): r.likeness for r in found} == expected and len(found) == len(expected) > 20
 
 
+def test_similar_texts_within_a_group(spark):
+    rng = np.random.default_rng(3)
+    rows = [(int(rng.integers(0, 4)) or None, "".join(rng.choice(list("abc"), 5))) for _ in range(160)]
+    left, right = rows[:80] + [(1, None)], rows[60:]
+    found = similar_texts(*(spark.createDataFrame(side, "g int, t string") for side in (left, right)), 0.5, within=["g"]).collect()
+    expected = {(g, a, b): alike(a, b) for g, a in left for h, b in right if g and g == h and alike(a, b) >= 0.5}
+    assert {(r.g, r.left, r.right): r.likeness for r in found} == expected and len(found) == len(expected) > 20
+
+
 def test_misspelt_songs_find_the_catalog(spark):
     unmatched = [("Helo Wörld", "The Bands", 3), (" hello wörld ", "the band", 2), ("Hello Wörld", "Nobody", 1), (None, "The Band", 1), ("", "The Band", 1), ("Yes", None, 1)]
     catalog = [("s1", "Hello Wörld", "The Band"), ("s2", "HELLO WÖRLD", "The Band"), ("s3", "Hello", "The Band"), ("s4", "Yes", None), ("s5", "", "The Band")]
