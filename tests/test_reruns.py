@@ -120,3 +120,20 @@ def test_landing_order_makes_no_difference(spark, scratch_dir):
         epoch = dt.datetime(1970, 1, 1)
         found = {(r.session_id, r.user_id): ((r.started_at - epoch) // dt.timedelta(milliseconds=1), (r.ended_at - epoch) // dt.timedelta(milliseconds=1), r.plays, r.seconds) for r in music_stream.sessions(spark, dest).collect()}
         assert found == expected_sessions
+
+
+@pytest.mark.parametrize("table", ["events"])
+def test_a_batch_broadcasts_no_stored_rows(spark, scratch_dir, monkeypatch, table):
+    plans, write = {}, music_stream.load_period
+
+    def note(rows, path, by):
+        plans[os.path.basename(path)] = rows._jdf.queryExecution().executedPlan().toString()
+        write(rows, path, by)
+
+    monkeypatch.setattr(music_stream, "load_period", note)
+    catalog = spark.createDataFrame([("s", "S", "a", "A", 1.5)], "song_id string, title string, artist_id string, name string, duration double")
+    loader = music_stream.MusicStreamLoad(spark, scratch_dir, catalog)
+    for batch in range(2):
+        rows = [(f"f{batch}.json", dt.datetime(2018, 12, 1), event(5000 + batch, "paid"))]
+        loader.process(spark.createDataFrame(rows, "path string, landed_at timestamp_ntz, body string"), batch)
+    assert "Join" in plans[table] and "Broadcast" not in plans[table]
