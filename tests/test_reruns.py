@@ -122,7 +122,7 @@ def test_landing_order_makes_no_difference(spark, scratch_dir):
         assert found == expected_sessions
 
 
-@pytest.mark.parametrize("table", ["events", "users", "songplays"])
+@pytest.mark.parametrize("table", ["events", "users", "songplays", "time"])
 def test_a_batch_broadcasts_no_stored_rows(spark, scratch_dir, monkeypatch, table):
     plans, write = {}, music_stream.load_period
 
