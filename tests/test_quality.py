@@ -56,3 +56,11 @@ def test_replay(spark):
     twice = spark.createDataFrame([(1,), (2,), (2,)], "x int")
     r = Q.check_replay("load", once, twice).collect()[0]
     assert (r.extra_rows, r.missing_rows, r.passed) == (1, 0, False)
+
+
+def test_replay_shuffles_rows_once(spark):
+    once = spark.createDataFrame([(1, None), (2, "b"), (2, "b")], "x int, y string")
+    twice = spark.createDataFrame([(1, None), (1, None), (2, "b"), (3, "c")], "x int, y string")
+    result = Q.check_replay("load", once, twice)
+    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in result.collect()] == [("load", 2, 1, False)]
