@@ -64,3 +64,10 @@ def test_replay_shuffles_rows_once(spark):
     result = Q.check_replay("load", once, twice)
     assert result._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert [tuple(r) for r in result.collect()] == [("load", 2, 1, False)]
+
+
+def test_an_empty_table_stops_the_load(spark):
+    full = spark.range(3)
+    Q.raise_if_empty({"full": full})
+    with pytest.raises(ValueError, match="empty one"):
+        Q.raise_if_empty({"full": full, "empty one": full.where("id > 5")})
