@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from starline.operators.sinks import clear_missing_periods, load_period, write_overwrite
 from starline.session import path_exists
 
+#: Up to so many keys are sent to all tasks, so that the tables they are looked for in aren't shuffled.
+FEW_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class ErasableTable:
@@ -53,6 +56,8 @@ def erase(spark: SparkSession, table: ErasableTable, keys: DataFrame) -> tuple[i
     put_back(spark, table)
     stored = spark.read.parquet(table.path)
     keys = keys.toDF("_erased").distinct()
+    if keys.limit(FEW_KEYS + 1).count() <= FEW_KEYS:
+        keys = F.broadcast(keys)
     found = stored.join(keys, table.key == F.col("_erased"), "left_semi").groupBy(*table.partition_by).count().collect()
     removed = sum(row["count"] for row in found)
     if removed:

@@ -10,6 +10,7 @@ from starline.operators.erasure import ErasableTable, erase, put_back
 from starline.operators.sinks import write_overwrite, write_partitioned
 from starline.plans import music as M
 from starline.plans.music_pipeline import LAKE_SONGPLAYS, stage_songs
+from starline.session import freeze
 
 #: The staged log is stored in so many groups of users, so that an erasure rewrites few of them.
 USER_GROUPS = 64
@@ -35,10 +36,10 @@ def store_listener_tables(spark: SparkSession, song_files: DataFrame, log: DataF
     for table in tables.values():
         put_back(spark, table)
     staged = stage_songs(song_files, f"{dest}/staging_songs")
-    write_partitioned(M.songplays_lake(log, staged), tables["songplays"].path, LAKE_SONGPLAYS.partition_by)
+    write_partitioned(M.songplays_lake(log, staged), tables["songplays"].path, LAKE_SONGPLAYS.partition_by, sort_by=("user_id",))
     write_overwrite(M.users_distinct(log), tables["users"].path)
     group = F.coalesce(F.pmod(F.xxhash64(logged_user()), F.lit(USER_GROUPS)).cast("int"), F.lit(-1))
-    write_partitioned(log.withColumn("user_group", group), tables["staging_events"].path, ("user_group",))
+    write_partitioned(log.withColumn("user_group", group), tables["staging_events"].path, ("user_group",), sort_by=("userId",))
 
 
 def cancelled_users(log: DataFrame) -> DataFrame:
@@ -51,5 +52,6 @@ def erase_users(spark: SparkSession, dest: str, users: DataFrame) -> DataFrame:
 
     The staged log comes last: until all else is done it still tells who cancelled.
     """
+    users = freeze(users)  # each table needs them
     counts = [(name, *erase(spark, table, users)) for name, table in listener_tables(dest).items()]
     return spark.createDataFrame(counts, "table_name string, removed bigint, kept bigint")

@@ -59,6 +59,29 @@ def test_a_run_that_breaks_off_loses_no_other_row(spark, scratch_dir, by, monkey
     assert contents(spark, table.path) == left(1)
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_few_keys_are_found_without_a_shuffle_of_the_table(spark, scratch_dir, few, monkeypatch):
+    table = ErasableTable(f"{scratch_dir}/t", F.col("user_id"))
+    spark.createDataFrame(ROWS, "user_id bigint, year int, what string").write.parquet(table.path)
+    write, plans = erasure.write_overwrite, []
+
+    def note(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, path)
+
+    monkeypatch.setattr(erasure, "write_overwrite", note)
+    if not few:
+        monkeypatch.setattr(erasure, "FEW_KEYS", 1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the keys came from a large table
+    try:
+        assert erase(spark, table, spark.createDataFrame([(1,), (4,), (1,)], "id bigint")) == (4, 5)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert ("Exchange hashpartitioning(user_id" in plans[0]) is not few
+    assert contents(spark, table.path) == left(1, 4)
+
+
 def test_cancelled_users_leave_all_tables(spark, scratch_dir):
     line = {"src_file": "x", "page": "NextSong", "userId": "7", "firstName": "Ann", "lastName": "Lee", "gender": "F", "level": "free", "song": "S", "artist": "A", "length": 1.0, "ts": 1541000000000, "sessionId": 5}
     changes = [{}, {}, {"userId": "8"}, {"userId": "007", "page": "Home"}, {"userId": ""}, {"userId": None}, {"userId": "7x"}, {"page": "Cancellation Confirmation"}, {"userId": "", "page": "Cancellation Confirmation"}, {"userId": "8", "song": "T"}]

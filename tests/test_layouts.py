@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from starline.operators.sinks import create_database, create_tables, write_distributed, write_query_table
+from starline.operators.sinks import create_database, create_tables, write_distributed, write_partitioned, write_query_table
 from starline.plans import listening_reports as R
 from starline.plans import lookups as LK
 
@@ -47,3 +47,13 @@ def test_tables_in_the_same_buckets_join_where_they_lie(spark, scratch_dir):
         rows = {r.title: (r.plays, r.listeners) for r in found.collect()}
     assert rows == {"One": (3, 2), "Two": (1, 1), "Two again": (1, 1), "Unplayed": (0, 0), "No id": (0, 0)}
     assert found.agg(F.sum("plays")).first()[0] == 5
+
+
+def test_rows_of_a_user_lie_together_in_each_file(spark, scratch_dir):
+    rows = spark.range(600).select((F.col("id") % 2).cast("int").alias("part"), F.pmod(F.hash("id"), F.lit(7)).alias("user"), "id")
+    write_partitioned(rows.repartition(5), f"{scratch_dir}/t", ("part",), sort_by=("user",))
+    files = {}
+    for row in spark.read.parquet(f"{scratch_dir}/t").select(F.input_file_name().alias("file"), "user", "part", "id").collect():
+        files.setdefault(row.file, []).append(row)
+    assert all([r.user for r in kept] == sorted(r.user for r in kept) for kept in files.values())
+    assert sorted((r.part, r.id) for kept in files.values() for r in kept) == sorted((i % 2, i) for i in range(600))
