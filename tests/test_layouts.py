@@ -1,10 +1,19 @@
 """Stored layouts spare lookups other buckets, and joins their shuffle."""
 
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from starline.operators.sinks import create_database, create_tables, write_distributed, write_partitioned, write_query_table
+from starline.operators.sinks import (
+    TableSpec,
+    create_database,
+    create_tables,
+    read_small_partitions,
+    write_distributed,
+    write_partitioned,
+    write_query_table,
+)
 from starline.plans import listening_reports as R
 from starline.plans import lookups as LK
 
@@ -57,3 +66,26 @@ def test_rows_of_a_user_lie_together_in_each_file(spark, scratch_dir):
         files.setdefault(row.file, []).append(row)
     assert all([r.user for r in kept] == sorted(r.user for r in kept) for kept in files.values())
     assert sorted((r.part, r.id) for kept in files.values() for r in kept) == sorted((i % 2, i) for i in range(600))
+
+
+def test_many_small_partitions_are_written_as_spark_writes_them(spark, scratch_dir):
+    odd = ["a b", "a+b", "a/b=c%20", "x:y?#", "[q]{r}^", "\"'*\\", "tab\t", "", None, "007"]
+    rows = spark.createDataFrame(
+        [(i, f"title {i}" if i % 3 else None, odd[i % len(odd)], i % 2 or None, i / 4) for i in range(200)] + [(None, "popular", "p", 3, 0.5)] * 12000,
+        "id long, title string, artist string, year int, length double",
+    )
+    by = ("artist", "year")
+    rows.write.partitionBy(*by).parquet(f"{scratch_dir}/plain")
+    for _ in range(2):  # the second run replaces the first
+        write_partitioned(rows, f"{scratch_dir}/t", by, many_small=True)
+    plain, stored = (spark.read.schema(rows.schema).parquet(f"{scratch_dir}/{name}") for name in ("plain", "t"))
+    spec = TableSpec("t", "id bigint, title string, artist string, year int, length double", partition_by=by)
+    plain = plain.select(*spec.columns)
+    for read in (stored.select(*spec.columns), read_small_partitions(spark, f"{scratch_dir}/t", spec), read_small_partitions(spark, f"{scratch_dir}/plain", spec)):
+        assert read.schema == plain.schema
+        assert read.exceptAll(plain).isEmpty() and plain.exceptAll(read).isEmpty()
+    names = [{str(p.relative_to(f"{scratch_dir}/{name}")) for p in Path(scratch_dir, name).rglob("*=*")} for name in ("plain", "t")]
+    assert names[0] == names[1]
+    assert Path(scratch_dir, "t", "_SUCCESS").exists()
+    # No checksum files: each would take a process of its own.
+    assert {p.suffix for p in Path(scratch_dir, "t").glob("*/*/*")} == {".parquet"}
