replay_check: compare only appended plays, read the delivery once

Symptom: replay_check wrote 903 MB of shuffle data for 50 MB of input, 212 MB of it to compare the play table after one and two loads.
Evidence: The stored plays are in both tables, so they always cancel out, yet all were shuffled twice; the delivered log lines were parsed and deduplicated three times, once for each load.
Fix: Compare the appended plays only, since an append leaves stored rows as they are, and store the deduplicated delivery once for all loads.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1916 -> 1682 s, shuffle 10.62 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.21 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 369 -> 253 MB; at 6 GB of input CPU 7693 -> 4820 s, shuffle 65.28 -> 33.19 GB, spill 9.94 -> 0.00 GB, read 12.55 -> 6.92 GB, longest task 55 -> 55 s, peak JVM execution memory of a task 940 -> 503 MB; with hot keys, at 1 GB of input CPU 1984 -> 1319 s, shuffle 10.59 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.21 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 253 MB.

@@ -21,6 +21,7 @@ from starline.operators.merge import first_per_key, upsert_columns
 from starline.operators.quality import check_replay
 from starline.plans import lookups as LK
 from starline.plans import music as M
+from starline.session import freeze
 from starline.sources.logs import LOG_COLUMNS
 
 BATCH_ORDER = ["ts", "sessionId", "itemInSession", "path", "line_no"]
@@ -82,7 +83,12 @@ def replay_report(
     staged_songs: DataFrame,
     event_records: DataFrame,
 ) -> DataFrame:
-    """Each load run twice versus once, compared as multisets of rows."""
+    """Each load run twice versus once, compared as multisets of rows.
+
+    An append leaves the stored plays as they are. They are in both tables and cancel out,
+    so only the appended plays are compared.
+    """
+    batch_events = freeze(batch_events)  # each load below needs them
     once_users = upsert_users(users, batch_events)
     twice_users = upsert_users(once_users, batch_events)
 
@@ -93,10 +99,9 @@ def replay_report(
     first = batch_songplays(batch_events, staged_songs, stored_max_id(songplays)).select(*cols)
     once_fact = songplays.select(*cols).unionByName(first)
     second = batch_songplays(batch_events, staged_songs, stored_max_id(once_fact)).select(*cols)
-    twice_fact = once_fact.unionByName(second)
 
     return (
         check_replay("users_level_upsert", once_users, twice_users)
         .unionByName(check_replay("plays_by_session", once_pbs, twice_pbs))
-        .unionByName(check_replay("songplays_append_ids", once_fact, twice_fact))
+        .unionByName(check_replay("songplays_append_ids", first, first.unionByName(second)))
     )

@@ -8,8 +8,11 @@ names and values are made up for the test.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from starline.plans import incremental
 from starline.plans import music as M
+from starline.sources.event_csv import EVENT_COLUMNS, event_csv_extract
 
 SONG_ROWS = [
     ("f1.json", 0, "S1", "T", "AR1", "A", "Town", 1.5, -2.5, 1, 200.25, 2001),
@@ -110,3 +113,20 @@ def test_plays_by_hour(spark):
     rows = [("2018-11-01 10:00:00", "s", 1), ("2018-11-01 10:59:59", None, 1), ("2018-11-01 11:00:00", "s", 2)]
     plays = spark.createDataFrame(rows, "t string, song_id string, user_id long").selectExpr("cast(t as timestamp_ntz) start_time", "song_id", "user_id")
     assert {(r.hour_start.hour, r.plays, r.matched, r.users) for r in plays_by_hour(plays).collect()} == {(10, 2, 1, 1), (11, 1, 1, 1)}
+
+
+def test_replay_compares_appended_plays_but_no_stored_ones(spark, inputs, scratch_dir):
+    songs, log = inputs
+    M.songplays_keyed(log, songs).write.parquet(f"{scratch_dir}/songplays")
+    no_texts = spark.createDataFrame([log_row(4, 1541289780000, "NextSong", None, None, None, None, None, 4)], LOG_SCHEMA)
+    delivered = log.union(no_texts).withColumnRenamed("src_file", "path")
+    redelivered = delivered.withColumn("path", F.lit("log/again.json"))
+    event_files = spark.createDataFrame([("e.csv", ",".join(EVENT_COLUMNS) + "\n")], "path string, body string")
+    for batch, appended in ((delivered.union(redelivered), 4), (delivered.limit(0), 0)):
+        report = incremental.replay_report(
+            M.users_keyed(log), spark.read.parquet(f"{scratch_dir}/songplays"), incremental.distinct_events(batch), songs, event_csv_extract(event_files, keep_position=True)
+        )
+        assert scratch_dir not in report._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(row) for row in report.collect()} == {
+            ("users_level_upsert", 0, 0, True), ("plays_by_session", 0, 0, True), ("songplays_append_ids", appended, 0, not appended)
+        }
