songplays_append_ids: drop copies of log lines while plays are numbered

Symptom: songplays_append_ids wrote 532 MB of shuffle data for 50 MB of input, 141 MB of it only to find log lines that were staged twice.
Evidence: All plays were shuffled three times: by file and line to drop copies, by song to match them, and by time to number them; the last shuffle also carried time and session twice.
Fix: Copies of a line have the same place in the order of numbering, so they are now dropped there, where they already lie side by side, and only the columns that the play table needs are sent. All loads of the keyed star gain.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1401 -> 1147 s, shuffle 5.83 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 369 -> 253 MB; at 6 GB of input CPU 4593 -> 4200 s, shuffle 35.98 -> 23.67 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 6.45 GB, longest task 64 -> 60 s, peak JVM execution memory of a task 872 -> 503 MB; with hot keys, at 1 GB of input CPU 1331 -> 1218 s, shuffle 5.81 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.14 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 369 -> 253 MB.

@@ -29,21 +29,23 @@ def with_sequence_id(
     order_by,
     start: int = 1,
     num_partitions: int | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``name`` = start, start+1, ... in the order of ``order_by``.
 
     ``order_by`` must be a total order (ties make the numbering arbitrary
     among the tied rows, though still gapless). Ascending, nulls first.
+    With ``drop_copies`` tied rows are copies and one of them is kept; they lie
+    in the same partition already, so this takes no shuffle of its own. Then
+    ``order_by`` must be column names.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order_cols(order_by)
-    tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_seq_pos", F.monotonically_increasing_id())
-    )
-    tagged = freeze(tagged)
+    placed = df.repartitionByRange(n, *order)
+    if drop_copies:
+        placed = placed.dropDuplicates(list(order_by))
+    tagged = freeze(placed.sortWithinPartitions(*order).withColumn("_seq_pos", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_seq_part", F.shiftright("_seq_pos", _ROW_BITS)).withColumn(
         "_seq_row", F.col("_seq_pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     )

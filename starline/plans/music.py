@@ -109,8 +109,10 @@ def plays(events: DataFrame, keys=("src_file", "line_no")) -> DataFrame:
     """NextSong events of known users, one row per logged line.
 
     The filter runs before the de-duplication so only plays are shuffled.
+    Without ``keys`` copies stay, for a caller that drops them later.
     """
-    return distinct_lines(events.where(is_play()), keys)
+    found = events.where(is_play())
+    return distinct_lines(found, keys) if keys else found
 
 
 def with_start_time(events: DataFrame) -> DataFrame:
@@ -118,7 +120,7 @@ def with_start_time(events: DataFrame) -> DataFrame:
 
 
 def fact_rows(matched: DataFrame) -> DataFrame:
-    """Fact columns (without the id) from matched plays."""
+    """Fact columns from matched plays, with an id if they have one already."""
     return matched.select(
         from_epoch_ms_seconds("ts").alias("start_time"),
         F.col("userId").cast("bigint").alias("user_id"),
@@ -128,7 +130,7 @@ def fact_rows(matched: DataFrame) -> DataFrame:
         F.col("sessionId").cast("bigint").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
-        *[F.col(c) for c in matched.columns if c.startswith("_o_")],
+        *[F.col(c) for c in matched.columns if c.startswith("_o_") or c == "songplay_id"],
     )
 
 
@@ -263,11 +265,11 @@ def catalog(staged_songs: DataFrame) -> DataFrame:
 def songplays_keyed(events: DataFrame, staged_songs: DataFrame, start: int = 1, order=EVENT_ORDER) -> DataFrame:
     """One row per play, matched on exact title, artist and duration (lowest
     song_id among equals), numbered ``start``, ``start+1``, ... in event order."""
-    matched = match_first(plays(events, order[-2:]), catalog(staged_songs))
-    ordered = matched.select(*[F.col(c).alias(f"_o_{c}") for c in order], *matched.columns)
-    rows = fact_rows(ordered)
-    numbered = with_sequence_id(rows, "songplay_id", [f"_o_{c}" for c in order], start=start)
-    return numbered.select(*FACT_COLUMNS)
+    # Copies of a line have the same place in the order, so the numbering finds them side by side.
+    matched = match_first(plays(events, keys=()), catalog(staged_songs))
+    needed = matched.select(*order, "userId", "level", "song_id", "artist_id", "location", "userAgent")
+    numbered = with_sequence_id(needed, "songplay_id", order, start=start, drop_copies=True)
+    return fact_rows(numbered).select(*FACT_COLUMNS)
 
 
 def songplays_warehouse(events: DataFrame, staged_songs: DataFrame) -> DataFrame:

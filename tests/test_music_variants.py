@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from starline.operators import sequence
 from starline.plans import incremental
 from starline.plans import music as M
 from starline.sources.event_csv import EVENT_COLUMNS, event_csv_extract
@@ -97,6 +98,22 @@ def test_scheduled(inputs):
     assert len(set(ids)) == 2 and all(len(i) == 32 for i in ids)
 
 
+def test_keyed_drops_copies_of_lines_without_a_shuffle_for_it(spark, inputs, monkeypatch):
+    songs, log = inputs
+    no_texts = spark.createDataFrame([log_row(4, 1541289540000, "NextSong", None, None, None, None, None, None)], LOG_SCHEMA)
+    plans, freeze = [], sequence.freeze
+
+    def note(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return freeze(rows)
+
+    monkeypatch.setattr(sequence, "freeze", note)
+    fact = M.songplays_keyed(log.union(no_texts).union(log).union(no_texts).repartition(5), songs).collect()
+    assert sorted((r.songplay_id, r.song_id, r.level) for r in fact) == [(1, None, None), (2, "S1", "free"), (3, None, "free"), (4, None, "paid")]
+    assert "hashpartitioning(src_file" not in plans[0] and plans[0].count("rangepartitioning") == 1
+    assert M.songplays_keyed(log.limit(0), songs).isEmpty()
+
+
 def test_sequence_ids_follow_total_order(spark):
     from starline.operators.sequence import with_sequence_id
 
@@ -107,6 +124,14 @@ def test_sequence_ids_follow_total_order(spark):
     assert got == want
 
 
+def test_sequence_ids_count_copies_once(spark):
+    rows = [(i % 7 or None, i, f"text {i}") for i in range(200)]
+    df = spark.createDataFrame(rows + rows[50:] + rows[150:], "a int, b int, c string").repartition(5)
+    numbered = sequence.with_sequence_id(df, "seq", ["a", "b"], drop_copies=True).collect()
+    in_order = sorted(rows, key=lambda row: (row[0] or 0, row[1]))
+    assert sorted((r.seq, r.a, r.b, r.c) for r in numbered) == [(i, *row) for i, row in enumerate(in_order, 1)]
+
+
 def test_plays_by_hour(spark):
     from starline.plans.listening_reports import plays_by_hour
 
